@@ -4,18 +4,29 @@ Parquet table per name) and returns the result DataFrame.
 Optional keyword arguments carry each job's parameters. Left at their
 defaults, time ranges are open, so a job covers the whole history, and
 'now' for floor views is the newest line time in the snapshot.
+
+Jobs that change the snapshot or write files put their output in a new
+folder under spark.checkpoint.dir (a folder every executor can reach) and
+return what they wrote, read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabspark.operators import floor, ledger, reports, views
-from tabspark.sources.snapshot import load_snapshot, snapshot_counts
+from tabspark.functions import business_range
+from tabspark.operators import floor, ledger, quality, reports, views
+from tabspark.plans import admin, orders, payments, replay, transfers
+from tabspark.plans.base import JobResult
+from tabspark.schemas import SNAPSHOT_SCHEMAS
+from tabspark.session import new_output_dir
+from tabspark.sources import ingest, menu, sinks
+from tabspark.sources.snapshot import load_snapshot as open_snapshot, snapshot_counts, table_path
+from tabspark.streaming import views as streams
 
 
 def _db(spark: SparkSession, folder: str):
-    return load_snapshot(spark, folder)
+    return open_snapshot(spark, folder)
 
 
 # --- reports -------------------------------------------------------------------
@@ -222,7 +233,200 @@ def parse_discount(spark: SparkSession, folder: str) -> DataFrame:
     return views.parsed_discounts(_db(spark, folder))
 
 
-# --- sources -------------------------------------------------------------------
+# --- sources and quality --------------------------------------------------------
+
 
-def load_snapshot_counts(spark: SparkSession, folder: str) -> DataFrame:
+def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct ids per table, read with declared schemas (fails on
+    a missing or mistyped column)."""
     return snapshot_counts(spark, folder)
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.constraint_violations(_db(spark, folder))
+
+
+def reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reconcile(_db(spark, folder))
+
+
+# --- command jobs: run, write the new snapshot under the shared folder ----------------
+
+def _run(spark: SparkSession, name: str, result: JobResult, output: str = "output") -> DataFrame:
+    target = new_output_dir(spark, name)
+    result.write(target)
+    return spark.read.parquet(f"{target}/{output}.parquet")
+
+
+def open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "open_orders", orders.open_orders(_db(spark, folder)))
+
+
+def add_items(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "add_items", orders.add_items(_db(spark, folder)))
+
+
+def cancel_items(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "cancel_items", orders.cancel_items(_db(spark, folder)))
+
+
+def apply_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "apply_discounts", orders.apply_discounts(_db(spark, folder)))
+
+
+def cancel_empty_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "cancel_empty_orders", orders.cancel_empty_orders(_db(spark, folder)))
+
+
+def apply_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "apply_payments", payments.apply_payments(_db(spark, folder)))
+
+
+def mark_items_paid(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "mark_items_paid", payments.apply_payments(_db(spark, folder)),
+                "paid_lines")
+
+
+def post_credit_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "post_credit_sales", payments.apply_payments(_db(spark, folder)),
+                "debt_entries")
+
+
+def debt_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    accepted, _ = payments.settle_payments(db)
+    return payments.debt_descriptions(db, accepted)
+
+
+def collect_debts(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "collect_debts", payments.collect_debts(_db(spark, folder)))
+
+
+def set_table_status(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "set_table_status", admin.set_table_status(_db(spark, folder)))
+
+
+def update_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "update_products", admin.update_products(_db(spark, folder)))
+
+
+def replay_orders(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    states, rejects = replay.replay_orders(db)
+    return _run(spark, "replay_orders", JobResult(states, rejects))
+
+
+def audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.audit_log(_db(spark, folder))
+
+
+def consolidate_cart(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.consolidate_cart(_db(spark, folder))
+
+
+def group_selection(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.group_selection(_db(spark, folder))
+
+
+def price_items(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.price_items(_db(spark, folder))
+
+
+def kitchen_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.kitchen_tickets(_db(spark, folder))
+
+
+def transfer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "transfer_orders", transfers.transfer_orders(_db(spark, folder)))
+
+
+def transfer_items(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, "transfer_items", transfers.transfer_items(_db(spark, folder)))
+
+
+# --- files in and out ----------------------------------------------------------
+
+def import_menu(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten the folder's nested menu; categories (empty ones included),
+    products and the set-aside products are written under the shared folder."""
+    cats, prods, aside = menu.import_menu(menu.read_menu(spark, table_path(folder, "menu_import")))
+    target = new_output_dir(spark, "import_menu")
+    cats.write.parquet(f"{target}/categories.parquet")
+    prods.write.parquet(f"{target}/products.parquet")
+    aside.write.parquet(f"{target}/set_aside.parquet")
+    return spark.read.parquet(f"{target}/products.parquet")
+
+
+def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.write_snapshot(_db(spark, folder), new_output_dir(spark, "snapshot"))
+
+
+def export_report(spark: SparkSession, folder: str) -> DataFrame:
+    """product_sales over the whole span, written as JSON lines and read back."""
+    rows = reports.product_sales(_db(spark, folder))
+    return sinks.export_report(rows, new_output_dir(spark, "product_sales_json"))
+
+
+def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_snapshot(spark, folder, new_output_dir(spark, "ingest"))
+
+
+def daily_report(spark: SparkSession, folder: str, start=None, end=None,
+                 as_of=None) -> DataFrame:
+    """The takings summary for a range, or for the business day of as_of when
+    a bound is missing (the whole history when neither is given), with the
+    sales detail and staff totals written as JSON report files."""
+    if (start is None or end is None) and as_of is not None:
+        start, end = business_range(as_of)
+    db = _db(spark, folder)
+    target = new_output_dir(spark, "daily_report")
+    reports.sales_detail(db, start, end).write.json(f"{target}/sales_detail")
+    reports.staff_sales(db, start, end).write.json(f"{target}/staff_sales")
+    summary = reports.daily_summary(db, start, end)
+    summary.write.parquet(f"{target}/summary.parquet")
+    return spark.read.parquet(f"{target}/summary.parquet")
+
+
+# --- streams: run to the end of what is there, then read the result ----------------
+
+def stream_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_output_dir(spark, "stream_revenue")
+    streams.revenue_stream(spark, folder, f"{work}/result", f"{work}/checkpoint") \
+        .awaitTermination()
+    return spark.read.parquet(f"{work}/result")
+
+
+def stream_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_output_dir(spark, "stream_customer_balances")
+    streams.balance_stream(spark, folder, f"{work}/result", f"{work}/checkpoint") \
+        .awaitTermination()
+    return spark.read.parquet(f"{work}/result")
+
+
+def stream_ingest_payments(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_output_dir(spark, "stream_ingest_payments")
+    streams.ingest_stream(spark, folder, "payments", f"{work}/table",
+                          f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(SNAPSHOT_SCHEMAS["payments"]).parquet(f"{work}/table")
+
+
+def stream_ingest_item_logs(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_output_dir(spark, "stream_ingest_item_logs")
+    streams.ingest_stream(spark, folder, "item_logs", f"{work}/table",
+                          f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(SNAPSHOT_SCHEMAS["item_logs"]).parquet(f"{work}/table")
+
+
+def stream_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_output_dir(spark, "stream_order_state")
+    streams.order_state_stream(spark, folder, folder, work).awaitTermination()
+    return streams.read_order_state(spark, work)
+
+
+def stream_idle_alerts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    db = _db(spark, folder)
+    now = as_of if as_of is not None else floor.latest_line_time(db)
+    work = new_output_dir(spark, "stream_idle_alerts")
+    for q in streams.idle_alert_stream(spark, folder, work, now):
+        q.awaitTermination()
+    return streams.read_idle_alerts(spark, work)

@@ -367,3 +367,74 @@ def kitchen_tickets(db: Snapshot, cmds: DataFrame | None = None) -> DataFrame:
         F.coalesce("username", F.lit(UNKNOWN_USER_NAME)).alias("waiter"),
         format_time("first_ts", "slip").alias("printed_at"), "lines",
         title.alias("table_title"), "item_count")
+
+
+# --- reference SQL (DuckDB dialect), used by the tests ---------------------------
+
+COMMANDS_ONCE_CTE = "cmds AS (SELECT DISTINCT * FROM pos_commands)"
+
+OPEN_ORDERS_SQL = f"""
+WITH {COMMANDS_ONCE_CTE}
+SELECT c.seq, (SELECT max(id) FROM pos_orders) + 1 + c.seq AS order_id, c.table_id,
+       c.user_id, c.ts AS created_at
+FROM cmds c JOIN dining_tables t ON t.id = c.table_id
+WHERE c.command = 'open'
+"""
+
+CANCEL_EMPTY_ORDERS_SQL = f"""
+WITH {COMMANDS_ONCE_CTE},
+named AS (SELECT DISTINCT order_id FROM cmds WHERE command = 'cancel_empty'),
+gone AS (SELECT o.id, o.table_id FROM pos_orders o JOIN named n ON n.order_id = o.id
+         WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.id)
+           AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.order_id = o.id))
+SELECT g.id AS order_id, g.table_id,
+       (SELECT count(DISTINCT l.id) FROM item_logs l WHERE l.order_id = g.id)
+         AS log_rows_deleted
+FROM gone g
+"""
+
+CONSOLIDATE_CART_SQL = rf"""
+WITH {COMMANDS_ONCE_CTE},
+a AS (SELECT seq, order_id, user_id, product_id, quantity,
+             nullif(regexp_replace(note, '^[\t\n\v\f\r\x{{85}}\pZ]+|[\t\n\v\f\r\x{{85}}\pZ]+$',
+                                   '', 'g'), '') AS note
+      FROM cmds WHERE command = 'add')
+SELECT order_id, user_id, product_id, NULL AS note,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity, min(seq) AS first_seq
+FROM a WHERE note IS NULL GROUP BY order_id, user_id, product_id
+UNION ALL
+SELECT order_id, user_id, product_id, note, CAST(coalesce(quantity, 0) AS BIGINT), seq
+FROM a WHERE note IS NOT NULL
+"""
+
+GROUP_SELECTION_SQL = f"""
+WITH {COMMANDS_ONCE_CTE},
+e AS (SELECT seq, unnest(items) AS e FROM cmds
+      WHERE command IN ('pay', 'move_items') AND items IS NOT NULL)
+SELECT seq, e.id AS item_id, CAST(coalesce(sum(e.paid_qty), 0) AS BIGINT) AS quantity
+FROM e WHERE e.id IS NOT NULL GROUP BY seq, e.id
+"""
+
+PRICE_ITEMS_SQL = f"""
+WITH {COMMANDS_ONCE_CTE},
+a AS (
+  SELECT c.seq, c.order_id, o.table_id, t.table_name, u.username, c.product_id,
+         p.product_name, p.price,
+         CASE WHEN c.order_id IS NULL OR o.id IS NULL THEN 'order'
+              WHEN c.product_id IS NULL OR p.id IS NULL THEN 'product' END AS reject_reason
+  FROM cmds c LEFT JOIN pos_orders o ON o.id = c.order_id
+  LEFT JOIN dining_tables t ON t.id = o.table_id
+  LEFT JOIN users u ON u.id = c.user_id
+  LEFT JOIN products p ON p.id = c.product_id
+  WHERE c.command = 'add')
+SELECT seq, order_id,
+       CASE WHEN reject_reason IS NULL THEN table_id END AS table_id,
+       CASE WHEN reject_reason IS NULL THEN coalesce(table_name, 'Masa ' || CAST(table_id AS VARCHAR)) END
+         AS table_name,
+       coalesce(username, 'Sistem') AS user_name,
+       CASE WHEN reject_reason IS NULL THEN product_id END AS product_id,
+       CASE WHEN reject_reason IS NULL THEN product_name END AS product_name,
+       CASE WHEN reject_reason IS NULL THEN price END AS price,
+       reject_reason
+FROM a
+"""

@@ -249,3 +249,14 @@ def collect_debts(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     customers = _cols(db.customers.join(lower, "id", "left").withColumn(
         "balance", F.col("balance") - F.coalesce("_d", F.lit(0))), CUSTOMERS)
     return JobResult(output, rejects, {"customer_transactions": ledger, "customers": customers})
+
+
+# --- reference SQL (DuckDB dialect), used by the tests ---------------------------
+
+COLLECT_DEBTS_SQL = """
+WITH cmds AS (SELECT DISTINCT * FROM pos_commands),
+ok AS (SELECT c.customer_id, c.amount FROM cmds c JOIN customers k ON k.id = c.customer_id
+       WHERE c.command = 'collect' AND c.amount > 0)
+SELECT k.id AS customer_id, sum(ok.amount) AS collected, k.balance - sum(ok.amount) AS balance
+FROM ok JOIN customers k ON k.id = ok.customer_id GROUP BY k.id, k.balance
+"""

@@ -143,3 +143,8 @@ def snapshot_counts(spark: SparkSession, folder: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+SNAPSHOT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_read, count(DISTINCT id) AS distinct_ids "
+    f"FROM {name}" for name in SNAPSHOT_SCHEMAS)
