@@ -62,6 +62,33 @@ FOREIGN_KEYS = {
 }
 
 
+def row_rules(df: DataFrame, table: str) -> DataFrame:
+    """df with '_rules': the (rule, column) pairs each distinct row breaks."""
+    checks = [F.when(F.col("id").isNull(), F.struct(F.lit("pk_null").alias("rule"),
+                                                     F.lit("id").alias("column_name")))]
+    for f in SNAPSHOT_SCHEMAS[table].fields:
+        c = F.col(f.name)
+        if f.name != "id" and f.name not in NULLABLE.get(table, set()):
+            checks.append(F.when(c.isNull(), F.struct(F.lit("not_null").alias("rule"),
+                                                      F.lit(f.name).alias("column_name"))))
+        if (table, f.name) in ENUMS:
+            checks.append(F.when(c.isNotNull() & ~c.isin(*ENUMS[(table, f.name)]),
+                                 F.struct(F.lit("enum").alias("rule"),
+                                          F.lit(f.name).alias("column_name"))))
+        if f.name in LENGTHS:
+            checks.append(F.when(F.char_length(c) > LENGTHS[f.name],
+                                 F.struct(F.lit("length").alias("rule"),
+                                          F.lit(f.name).alias("column_name"))))
+    dups = (df.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+            .filter((F.col("_n") > 1) & F.col("id").isNotNull())
+            .select("id", F.lit(True).alias("_dup")))
+    checks.append(F.when(F.col("_dup"), F.struct(F.lit("pk_duplicate").alias("rule"),
+                                                 F.lit("id").alias("column_name"))))
+    return (df.join(dups, "id", "left")
+            .withColumn("_rules", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+            .drop("_dup"))
+
+
 def _finding(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.col("id").alias("id"),
                      F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
@@ -70,25 +97,19 @@ def _finding(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
 def constraint_violations(db: Snapshot, include_fk: bool = True,
                           include_unique: bool = True) -> DataFrame:
     """One row per distinct (table_name, id, rule, column_name) that breaks a
-    key, not-null, allowed-value, length, uniqueness or reference rule."""
+    key, not-null, allowed-value, length, uniqueness or reference rule.
+
+    Per table the row rules are one array column over the distinct rows (a
+    single scan), duplicate keys one grouped count, look-alike names one
+    grouped count on the collated name, and each reference one anti join.
+    """
     found = []
-    for table, schema in SNAPSHOT_SCHEMAS.items():
+    for table in SNAPSHOT_SCHEMAS:
         df = db[table]
-        found.append(_finding(df.filter(F.col("id").isNull()), table, "pk_null", "id"))
-        dup_ids = (df.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-                   .filter((F.col("_n") > 1) & F.col("id").isNotNull()))
-        found.append(_finding(dup_ids, table, "pk_duplicate", "id"))
-        for f in schema.fields:
-            if f.name != "id" and f.name not in NULLABLE.get(table, set()):
-                found.append(_finding(df.filter(F.col(f.name).isNull()), table, "not_null",
-                                      f.name))
-            if (table, f.name) in ENUMS:
-                bad = df.filter(F.col(f.name).isNotNull()
-                                & ~F.col(f.name).isin(*ENUMS[(table, f.name)]))
-                found.append(_finding(bad, table, "enum", f.name))
-            if f.name in LENGTHS:
-                bad = df.filter(F.char_length(f.name) > LENGTHS[f.name])
-                found.append(_finding(bad, table, "length", f.name))
+        rows = row_rules(df.distinct(), table)
+        found.append(rows.select("id", F.explode("_rules").alias("r")).select(
+            F.lit(table).alias("table_name"), "id", F.col("r.rule").alias("rule"),
+            F.col("r.column_name").alias("column_name")))
         if include_unique and table in UNIQUE_NAMES:
             col = UNIQUE_NAMES[table]
             keyed = df.select("id", name_key(col).alias("_k"))

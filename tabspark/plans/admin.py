@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabspark.functions import name_key
-from tabspark.plans.base import JobResult, flagged, max_id, reject_rows, union_all
+from tabspark.plans.base import JobResult, flagged, materialize, max_id, reject_rows, union_all
 from tabspark.schemas import (
     CATEGORIES, CUSTOMERS, DINING_TABLES, MONEY, PRODUCTS, SNAPSHOT_SCHEMAS, TABLE_STATES, USERS,
 )
@@ -29,7 +29,7 @@ def set_table_status(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     reason = (F.when(F.col("table_id").isNull() | F.col("_t").isNull(), "table")
               .when(F.col("new_status").isNull() | ~F.col("new_status").isin(*TABLE_STATES),
                     "status"))
-    c = c.withColumn("reason", reason)
+    c = materialize(c.withColumn("reason", reason))
     rejects = reject_rows(c.filter(F.col("reason").isNotNull()), "table_status", F.col("reason"))
     last = (c.filter(F.col("reason").isNull()).groupBy(F.col("table_id").alias("id"))
             .agg(F.max_by("new_status", "seq").alias("_s")))
@@ -50,7 +50,7 @@ def update_products(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     reason = (F.when(F.col("product_id").isNull() | F.col("_p").isNull(), "product")
               .when(F.col("new_name").isNull() | (F.col("new_name") == ""), "name")
               .when(F.col("new_price").isNull() | (F.col("new_price") == 0), "price"))
-    c = c.withColumn("reason", reason)
+    c = materialize(c.withColumn("reason", reason))
     rejects = reject_rows(c.filter(F.col("reason").isNotNull()), "edit_product", F.col("reason"))
     last = (c.filter(F.col("reason").isNull()).groupBy(F.col("product_id").alias("id"))
             .agg(F.max_by(F.struct("new_name", "new_price"), "seq").alias("_e")))
@@ -118,6 +118,7 @@ def append_dimension(db: Snapshot, candidates: DataFrame, created_at) -> JobResu
             c = c.withColumn("reason", F.when(F.col("reason").isNull()
                                               & (F.col("candidate_no") != first), "duplicate")
                              .otherwise(F.col("reason")))
+        c = materialize(c)
         results.append(c.select("target_table", "candidate_no",
                                 F.col("reason").isNull().alias("accepted")))
         parts.append(c.filter(F.col("reason").isNotNull()).select(
@@ -237,7 +238,7 @@ def delete_customers(db: Snapshot, ids: DataFrame) -> JobResult:
                    "customer_id", "left")
     outcome = (F.when(F.col("balance").isNull(), "unknown")
                .when(F.col("balance") > 0, "rejected").otherwise("deleted"))
-    req = req.withColumn("outcome", outcome)
+    req = materialize(req.withColumn("outcome", outcome))
     gone = req.filter(F.col("outcome") == "deleted").select("customer_id")
     ledger_n = (db.customer_transactions.join(gone, "customer_id", "left_semi")
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_l")))

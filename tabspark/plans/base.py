@@ -12,6 +12,7 @@ row numbering.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +30,35 @@ class JobResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     extras: dict[str, DataFrame] = field(default_factory=dict)
 
-    def write(self, folder: str) -> None:
+    def write(self, folder: str, parallel: int = 4) -> None:
         """Write every changed table, the rejects, the extras and the output
-        to ``folder`` (which must not exist yet), one Parquet folder each."""
+        to ``folder`` (which must not exist yet), one Parquet folder each.
+        The writes are independent Spark jobs and run concurrently."""
+        frames = {}
         for name, df in self.tables.items():
             cols = [f.name for f in SNAPSHOT_SCHEMAS[name].fields] if name in SNAPSHOT_SCHEMAS \
                 else df.columns
-            df.select(*cols).write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-        self.rejects.write.mode("errorifexists").parquet(f"{folder}/rejects.parquet")
-        for name, df in self.extras.items():
+            frames[name] = df.select(*cols)
+        frames.update(self.extras)
+        frames["rejects"] = self.rejects
+        frames["output"] = self.output
+
+        def one(item):
+            name, df = item
             df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-        self.output.write.mode("errorifexists").parquet(f"{folder}/output.parquet")
+
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            list(pool.map(one, frames.items()))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once for the several outputs that
+    read it. With spark.checkpoint.dir set this is a reliable checkpoint (it
+    survives the loss of executors and cuts the lineage); otherwise the rows
+    are cached."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:

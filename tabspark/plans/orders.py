@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from tabspark.functions import format_money, format_time, normalize_note, parse_discount
 from tabspark.plans.base import (
-    JobResult, flagged, max_id, new_id, reject_rows, union_all,
+    JobResult, flagged, materialize, max_id, new_id, reject_rows, union_all,
 )
 from tabspark.schemas import MONEY, ORDER_ITEMS, ITEM_LOGS, POS_ORDERS
 from tabspark.sources.snapshot import Snapshot
@@ -56,6 +56,7 @@ def open_orders(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     A table that already has an open tab still gets another."""
     c = _cmds(db, "open", cmds).join(flagged(db.dining_tables, "table_id", "_t"),
                                      "table_id", "left")
+    c = materialize(c)
     bad = F.col("table_id").isNull() | F.col("_t").isNull()
     rejects = reject_rows(c.filter(bad), "open", "table")
     ok = c.filter(~bad)
@@ -97,7 +98,7 @@ def add_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     time, taking the last adder); with a note, or with no such line, a new
     line is inserted at the current price. Totals of touched tabs are
     recomputed and one 'add' audit row is logged per accepted command."""
-    c = _checked_adds(db, cmds)
+    c = materialize(_checked_adds(db, cmds))
     rejects = reject_rows(c.filter(F.col("reason").isNotNull()), "add", F.col("reason"))
     ok = c.filter(F.col("reason").isNull())
     line_base = max_id(db.order_items)
@@ -114,6 +115,7 @@ def add_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
                    F.first("price").alias("price"))
               .join(existing, ["order_id", "product_id"], "left")
               .withColumn("line_id", F.coalesce("target", new_id(line_base, "first_seq"))))
+    groups = materialize(groups)
 
     merged = groups.filter(F.col("target").isNotNull()).select(
         F.col("target").alias("id"), F.col("q").alias("_dq"), F.col("adder").alias("_adder"))
@@ -178,6 +180,7 @@ def cancel_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     valid = (valid.withColumn("_deletes", deletes)
              .withColumn("_gone", F.coalesce(F.max(F.col("_deletes").cast("int")).over(w),
                                              F.lit(0)) > 0))
+    valid = materialize(valid)
     accepted = valid.filter(~F.col("_gone")).withColumn(
         "_amount", F.when(q > 0, q).otherwise(F.col("_line_qty") - F.col("_before")))
     rejects = union_all([
@@ -221,6 +224,7 @@ def apply_discounts(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     c = (_cmds(db, "discount", cmds)
          .select("seq", "ts", "user_id", "order_id", parse_discount("discount").alias("value"))
          .join(flagged(db.pos_orders, "order_id", "_o", "table_id"), "order_id", "left"))
+    c = materialize(c)
     known = c.filter(F.col("_o").isNotNull())
     rejects = reject_rows(c.filter(F.col("_o").isNull()), "discount", "order")
     per_tab = known.groupBy("order_id").agg(F.max_by("value", "seq").alias("discount"),
@@ -253,7 +257,7 @@ def cancel_empty_orders(db: Snapshot, cmds: DataFrame | None = None) -> JobResul
          .filter(F.col("_o").isNotNull()))
     has_lines = db.order_items.select("order_id").distinct().withColumn("_hl", F.lit(True))
     has_pays = db.payments.select("order_id").distinct().withColumn("_hp", F.lit(True))
-    c = c.join(has_lines, "order_id", "left").join(has_pays, "order_id", "left")
+    c = materialize(c.join(has_lines, "order_id", "left").join(has_pays, "order_id", "left"))
     busy = F.col("_hl").isNotNull() | F.col("_hp").isNotNull()
     rejects = reject_rows(c.filter(busy), "cancel_empty", "not empty")
     gone = c.filter(~busy).select("order_id", "table_id").distinct()

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabspark.functions import truncate_description
-from tabspark.plans.base import JobResult, flagged, max_id, new_id, reject_rows, union_all
+from tabspark.plans.base import (
+    JobResult, flagged, materialize, max_id, new_id, reject_rows, union_all,
+)
 from tabspark.schemas import CUSTOMER_TRANSACTIONS, CUSTOMERS, MONEY, ORDER_ITEMS, PAYMENTS, \
     PAYMENT_METHODS, POS_ORDERS
 from tabspark.sources.snapshot import Snapshot
@@ -164,6 +166,7 @@ def apply_payments(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     0.01 ('credit' when the closing tender is on account, else 'paid'),
     freeing their tables. Closed tabs are not protected."""
     accepted, rejects = settle_payments(db, cmds)
+    accepted = materialize(accepted)
     pay_base = max_id(db.payments)
     new_pays = accepted.select(
         new_id(pay_base).alias("id"), "order_id", "amount",
@@ -232,7 +235,7 @@ def collect_debts(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
         flagged(db.customers, "customer_id", "_c", "balance"), "customer_id", "left")
     reason = (F.when(F.col("amount").isNull() | (F.col("amount") <= 0), "amount")
               .when(F.col("customer_id").isNull() | F.col("_c").isNull(), "customer"))
-    c = c.withColumn("reason", reason)
+    c = materialize(c.withColumn("reason", reason))
     rejects = reject_rows(c.filter(F.col("reason").isNotNull()), "collect", F.col("reason"))
     ok = c.filter(F.col("reason").isNull())
     base = max_id(db.customer_transactions)

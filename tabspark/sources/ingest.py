@@ -13,39 +13,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.operators.quality import ENUMS, LENGTHS, NULLABLE
+from tabspark.operators.quality import row_rules
 from tabspark.schemas import SNAPSHOT_SCHEMAS
 from tabspark.sources.sinks import write_table
 from tabspark.sources.snapshot import read_table
 
 
-def row_rules(df: DataFrame, table: str) -> DataFrame:
-    """df with '_rules': the (rule, column) pairs each distinct row breaks."""
-    checks = [F.when(F.col("id").isNull(), F.struct(F.lit("pk_null").alias("rule"),
-                                                     F.lit("id").alias("column_name")))]
-    for f in SNAPSHOT_SCHEMAS[table].fields:
-        c = F.col(f.name)
-        if f.name != "id" and f.name not in NULLABLE.get(table, set()):
-            checks.append(F.when(c.isNull(), F.struct(F.lit("not_null").alias("rule"),
-                                                      F.lit(f.name).alias("column_name"))))
-        if (table, f.name) in ENUMS:
-            checks.append(F.when(c.isNotNull() & ~c.isin(*ENUMS[(table, f.name)]),
-                                 F.struct(F.lit("enum").alias("rule"),
-                                          F.lit(f.name).alias("column_name"))))
-        if f.name in LENGTHS:
-            checks.append(F.when(F.char_length(c) > LENGTHS[f.name],
-                                 F.struct(F.lit("length").alias("rule"),
-                                          F.lit(f.name).alias("column_name"))))
-    dups = (df.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-            .filter((F.col("_n") > 1) & F.col("id").isNotNull())
-            .select("id", F.lit(True).alias("_dup")))
-    checks.append(F.when(F.col("_dup"), F.struct(F.lit("pk_duplicate").alias("rule"),
-                                                 F.lit("id").alias("column_name"))))
-    return (df.join(dups, "id", "left")
-            .withColumn("_rules", F.filter(F.array(*checks), lambda x: x.isNotNull()))
-            .drop("_dup"))
-
-
 def ingest_snapshot(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Typed read of the ten tables; distinct rows; quarantine rows breaking
     key, not-null, allowed-value or length rules; write clean tables under
