@@ -22,22 +22,43 @@ from pyspark.sql import functions as F
 from tabspark.plans.base import JobResult, empty_rejects, flagged, max_id, reject_rows, union_all
 from tabspark.schemas import MONEY, ORDER_ITEMS, POS_ORDERS
 from tabspark.sources.snapshot import Snapshot
-from tabspark.session import shared_dir
+from tabspark.session import new_output_dir
 
 
 def _cols(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Cuts the lineage between rounds by writing the carried state as small
+    Parquet tables under a fresh folder in spark.checkpoint.dir and reading
+    them back. Unlike checkpoint() or a cache, the re-read tables carry their
+    real (file) sizes and a one-node plan, so neither size estimates nor plan
+    trees grow from round to round, and a lost executor costs one round."""
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.folder = new_output_dir(spark, name)
+        self.n = 0
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        path = f"{self.folder}/{self.n}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+
+# What each key column names: a tab, or a table (a source and a target
+# table are the same kind of key).
+KEY_KINDS = {"order_id": "tab", "src": "table", "target": "table"}
 
 
 def _ready(pending: DataFrame, keys: list[str]) -> DataFrame:
     """Pending commands (seq plus key columns) that hold the smallest pending
-    seq for every key they touch."""
+    seq for every tab and table they touch."""
     tagged = pending.select("seq", F.explode(F.array(*[
-        F.concat(F.lit(k + ":"), F.col(k).cast("string")) for k in keys])).alias("_key"))
+        F.concat(F.lit(KEY_KINDS[k] + ":"), F.col(k).cast("string")) for k in keys]))
+        .alias("_key"))
     tagged = tagged.filter(F.col("_key").isNotNull())
     first = tagged.groupBy("_key").agg(F.min("seq").alias("_first"))
     blocked = tagged.join(first, "_key").filter(F.col("_first") < F.col("seq")).select("seq")
@@ -51,7 +72,8 @@ def transfer_orders(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     table becomes the target, the target 'occupied' and the former table
     'empty' (a move to its own table leaves it 'empty'). Audit rows keep
     their table."""
-    shared_dir(db.spark)
+    rounds = _Rounds(db.spark, "transfer_orders_rounds")
+    _cut = rounds.cut
     c = (db.commands("move_order") if cmds is None
          else cmds.filter(F.col("command") == "move_order").dropDuplicates(["seq"]))
     c = (c.select("seq", "order_id", F.col("target_table_id").alias("target"))
@@ -111,7 +133,8 @@ def transfer_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     are recomputed; an emptied source becomes 'paid' with total 0 and frees
     its table. Nothing is logged."""
     spark = db.spark
-    shared_dir(spark)
+    rounds = _Rounds(spark, "transfer_items_rounds")
+    _cut = rounds.cut
     c = (db.commands("move_items") if cmds is None
          else cmds.filter(F.col("command") == "move_items").dropDuplicates(["seq"]))
     c = (c.select("seq", "ts", "user_id", "order_id", F.col("target_table_id").alias("target"),
@@ -127,7 +150,7 @@ def transfer_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     pending = _cut(c.filter(F.col("reason").isNull())
                    .select("seq", "ts", "user_id", "order_id", "src", "target", "items"))
     tab_base, line_base = max_id(db.pos_orders), max_id(db.order_items)
-    stride = int(pending.agg(F.max(F.size("items"))).first()[0] or 0) + 1
+    stride = int(c.agg(F.max(F.size(F.coalesce("items", F.array())))).first()[0] or 0) + 1
 
     involved_tables = (pending.select(F.col("src").alias("table_id"))
                        .unionByName(pending.select(F.col("target").alias("table_id"))).distinct())
