@@ -4,8 +4,8 @@ A move depends on the state earlier moves left: a tab's current table, a
 table freed by an earlier move, lines moved in before. These jobs therefore
 run in rounds. A round takes every pending command that is the earliest
 pending one for each key it touches (its tab, the tab's table, the target
-table); such commands touch disjoint state, so they apply together,
-set-wise. Applying them cannot change what an earlier command would have
+table; moves merely sharing a source table commute); such commands touch
+disjoint state, so they apply together, set-wise. Applying them cannot change what an earlier command would have
 seen, so the result equals applying all commands one by one in seq order.
 The globally earliest pending command is always ready, so every round makes
 progress; the number of rounds is the longest chain of commands sharing a
@@ -48,20 +48,26 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
-# What each key column names: a tab, or a table (a source and a target
-# table are the same kind of key).
-KEY_KINDS = {"order_id": "tab", "src": "table", "target": "table"}
+# What each key column names, and whether a command needs it alone. Two
+# moves out of the same source table commute (each can only set that table
+# 'empty'), so a source table is shared; a target table and a tab are not.
+KEY_KINDS = {"order_id": ("tab", True), "src": ("table", False), "target": ("table", True)}
 
 
 def _ready(pending: DataFrame, keys: list[str]) -> DataFrame:
-    """Pending commands (seq plus key columns) that hold the smallest pending
-    seq for every tab and table they touch."""
+    """Pending commands (seq plus key columns) with no earlier pending
+    command on any key they touch, unless both only share that key."""
     tagged = pending.select("seq", F.explode(F.array(*[
-        F.concat(F.lit(KEY_KINDS[k] + ":"), F.col(k).cast("string")) for k in keys]))
-        .alias("_key"))
-    tagged = tagged.filter(F.col("_key").isNotNull())
-    first = tagged.groupBy("_key").agg(F.min("seq").alias("_first"))
-    blocked = tagged.join(first, "_key").filter(F.col("_first") < F.col("seq")).select("seq")
+        F.struct(F.concat(F.lit(KEY_KINDS[k][0] + ":"), F.col(k).cast("string")).alias("key"),
+                 F.lit(KEY_KINDS[k][1]).alias("alone")) for k in keys])).alias("_k"))
+    tagged = tagged.select("seq", "_k.key", "_k.alone").filter(F.col("key").isNotNull())
+    first = tagged.groupBy("key").agg(
+        F.min("seq").alias("_first"),
+        F.min(F.when(F.col("alone"), F.col("seq"))).alias("_first_alone"))
+    blocked = (tagged.join(first, "key")
+               .filter((F.col("alone") & (F.col("_first") < F.col("seq")))
+                       | (~F.col("alone") & (F.col("_first_alone") < F.col("seq"))))
+               .select("seq"))
     return pending.join(blocked, "seq", "left_anti")
 
 
