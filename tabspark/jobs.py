@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabspark.functions import business_range
 from tabspark.operators import floor, ledger, quality, reports, views
 from tabspark.plans import admin, orders, payments, replay, transfers
-from tabspark.plans.base import JobResult
+from tabspark.plans.base import JobResult, materialize
 from tabspark.schemas import SNAPSHOT_SCHEMAS
 from tabspark.session import new_output_dir
 from tabspark.sources import ingest, menu, sinks
@@ -295,7 +295,7 @@ def post_credit_sales(spark: SparkSession, folder: str) -> DataFrame:
 def debt_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     db = _db(spark, folder)
     accepted, _ = payments.settle_payments(db)
-    return payments.debt_descriptions(db, accepted)
+    return payments.debt_descriptions(db, materialize(accepted))
 
 
 def collect_debts(spark: SparkSession, folder: str) -> DataFrame:

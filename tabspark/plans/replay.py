@@ -90,15 +90,17 @@ def replay_inputs(db: Snapshot, cmds: DataFrame | None = None) -> tuple[DataFram
         F.lit(True).alias("o_ok"))
     c = (c.join(products, "product_id", "left").join(customers, "customer_id", "left")
          .join(tabs, "order_id", "left").join(paid, "order_id", "left"))
+    no_tab = F.col("order_id").isNull() | F.col("o_ok").isNull()
     pay_reason = (
         F.when(F.col("amount").isNotNull() & (F.col("amount") <= 0), "amount")
         .when(F.col("method").isNull() | ~F.col("method").isin(*PAYMENT_METHODS), "method")
+        .when(no_tab, "order")
         .when(F.col("customer_id").isNotNull() & F.col("c_ok").isNull(), "customer")
         .when((F.col("method") == "veresiye") & F.col("customer_id").isNull(), "customer"))
     add_reason = (F.when(F.col("product_id").isNull() | F.col("p_ok").isNull(), "product")
                   .when(F.col("quantity").isNull(), "quantity"))
-    static = (F.when(F.col("order_id").isNull() | F.col("o_ok").isNull(), "order")
-              .when(F.col("command") == "pay", pay_reason)
+    static = (F.when(F.col("command") == "pay", pay_reason)
+              .when(no_tab, F.when(F.col("command") == "cancel", "line").otherwise("order"))
               .when(F.col("command") == "add", add_reason))
     c = c.withColumn("static_reason", static)
     names = db.products.select(F.col("id").alias("product_id"),

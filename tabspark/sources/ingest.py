@@ -9,6 +9,8 @@ A rerun overwrites its output, so it never appends copies.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +21,35 @@ from tabspark.sources.sinks import write_table
 from tabspark.sources.snapshot import read_table
 
 
-def ingest_snapshot(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Typed read of the ten tables; distinct rows; quarantine rows breaking
-    key, not-null, allowed-value or length rules; write clean tables under
-    ``target`` (facts by month) and the quarantine with its rules. Returns
-    rows_in = rows_kept + rows_quarantined per table."""
-    reports = []
-    for table, schema in SNAPSHOT_SCHEMAS.items():
-        rows = row_rules(read_table(spark, folder, table, verify=True).distinct(), table)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+def ingest_table(spark: SparkSession, folder: str, target: str, table: str) -> tuple:
+    """Ingest one table; returns (table_name, rows_in, rows_kept, rows_quarantined)."""
+    schema = SNAPSHOT_SCHEMAS[table]
+    rows = row_rules(read_table(spark, folder, table, verify=True).distinct(), table)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         clean = rows.filter(F.size("_rules") == 0).select(*[f.name for f in schema.fields])
         write_table(clean, f"{target}/{table}.parquet", table, mode="overwrite")
         bad = rows.filter(F.size("_rules") > 0).select(
             F.col("id"), F.col("_rules").alias("rules"),
             F.to_json(F.struct(*[f.name for f in schema.fields])).alias("row"))
         bad.write.mode("overwrite").parquet(f"{target}/quarantine/table_name={table}")
-        counts = rows.agg(F.lit(table).alias("table_name"),
-                          F.count(F.lit(1)).alias("rows_in"),
-                          F.sum((F.size("_rules") == 0).cast("int")).cast("bigint")
-                          .alias("rows_kept"),
-                          F.sum((F.size("_rules") > 0).cast("int")).cast("bigint")
-                          .alias("rows_quarantined")).collect()[0]
+        counts = rows.agg(F.count(F.lit(1)).alias("rows_in"),
+                          F.sum((F.size("_rules") == 0).cast("int")).alias("kept"),
+                          F.sum((F.size("_rules") > 0).cast("int")).alias("bad")).first()
+    finally:
         rows.unpersist()
-        reports.append(tuple(counts))
+    return (table, counts["rows_in"], counts["kept"] or 0, counts["bad"] or 0)
+
+
+def ingest_snapshot(spark: SparkSession, folder: str, target: str,
+                    parallel: int = 4) -> DataFrame:
+    """Typed read of the ten tables; distinct rows; quarantine rows breaking
+    key, not-null, allowed-value or length rules; write clean tables under
+    ``target`` (facts by month) and the quarantine with its rules. Returns
+    rows_in = rows_kept + rows_quarantined per table. Tables are independent
+    Spark jobs and run concurrently."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        reports = list(pool.map(lambda t: ingest_table(spark, folder, target, t),
+                                SNAPSHOT_SCHEMAS))
     return spark.createDataFrame(
         reports, "table_name string, rows_in bigint, rows_kept bigint, rows_quarantined bigint")
