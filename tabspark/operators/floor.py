@@ -80,7 +80,7 @@ def active_orders(db: Snapshot) -> DataFrame:
     payments (0 if none), and its lines (current product names) by line id."""
     latest = _latest_open(db)
     tabs = latest.select("order_id")
-    paid = (db.once("payments").join(tabs, "order_id", "left_semi")
+    paid = (db.payments.join(tabs, "order_id", "left_semi").dropDuplicates(["id"])
             .groupBy("order_id").agg(F.sum("amount").alias("paid")))
     products = db.products.select(F.col("id").alias("product_id"), "product_name")
     lines = (db.order_items.join(tabs, "order_id", "left_semi")

@@ -37,7 +37,7 @@ def _zero(dtype: str = SUM_MONEY):
 
 def counted_payments(db: Snapshot, start=None, end=None) -> DataFrame:
     """Payments once each, paid in range, whose tab exists."""
-    pays = db.once("payments").filter(in_range("created_at", start, end))
+    pays = db.once("payments", in_range("created_at", start, end))
     return pays.join(db.pos_orders.select(F.col("id").alias("order_id")),
                      "order_id", "left_semi")
 
@@ -101,8 +101,8 @@ def daily_summary_history(db: Snapshot) -> DataFrame:
 def revenue_trend(db: Snapshot, start=None, end=None, period: str = "daily") -> DataFrame:
     """Takings per day, week or month label (payments other than 'discount'),
     ascending; empty buckets are absent."""
-    pays = db.once("payments").filter(
-        in_range("created_at", start, end) & (F.col("payment_method") != "discount"))
+    pays = db.once("payments", in_range("created_at", start, end)
+                   & (F.col("payment_method") != "discount"))
     return (pays.groupBy(period_label("created_at", period).alias("date_label"))
             .agg(F.sum("amount").cast(SUM_MONEY).alias("total_revenue"))
             .orderBy("date_label"))
@@ -112,9 +112,10 @@ def payment_details(db: Snapshot, orders: DataFrame | None = None) -> DataFrame:
     """Per tab with payments: 'method:amount' per method used, amounts summed
     with two decimals, joined by '|' in method order. All the tab's payments
     count, whatever their time. ``orders`` (an order_id column) narrows the tabs."""
-    pays = db.once("payments")
+    pays = db.payments
     if orders is not None:
         pays = pays.join(orders, "order_id", "left_semi")
+    pays = pays.dropDuplicates(["id"])
     per_method = (pays.groupBy("order_id", "payment_method")
                   .agg(F.sum("amount").alias("amount")))
     part = F.struct(F.col("payment_method").alias("m"),
@@ -287,7 +288,7 @@ def staff_report(db: Snapshot) -> DataFrame:
 def item_log_report(db: Snapshot, start=None, end=None) -> DataFrame:
     """Audit rows logged in range whose user and table exist, with staff and
     table names and the line value, newest first."""
-    logs = db.once("item_logs").filter(in_range("logged_at", start, end))
+    logs = db.once("item_logs", in_range("logged_at", start, end))
     users = db.users.select(F.col("id").alias("user_id"), "username")
     tables = db.dining_tables.select(F.col("id").alias("table_id"), "table_name")
     return (logs.join(users, "user_id").join(tables, "table_id")

@@ -242,7 +242,7 @@ def delete_customers(db: Snapshot, ids: DataFrame) -> JobResult:
     gone = req.filter(F.col("outcome") == "deleted").select("customer_id")
     ledger_n = (db.customer_transactions.join(gone, "customer_id", "left_semi")
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_l")))
-    pays_n = (db.once("payments").join(gone, "customer_id", "left_semi")
+    pays_n = (db.payments.join(gone, "customer_id", "left_semi").dropDuplicates(["id"])
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_p")))
     output = (req.join(ledger_n, "customer_id", "left").join(pays_n, "customer_id", "left")
               .select("customer_id", "outcome",

@@ -44,7 +44,9 @@ def settle_payments(db: Snapshot, cmds: DataFrame | None = None) -> tuple[DataFr
     c = _pay_cmds(db, cmds).select(
         "seq", "ts", "user_id", "order_id", "amount",
         F.lower("payment_method").alias("method"), "customer_id", "items")
-    base_paid = db.once("payments").groupBy("order_id").agg(F.sum("amount").alias("_base"))
+    named = c.select("order_id").distinct()
+    base_paid = (db.payments.join(named, "order_id", "left_semi").dropDuplicates(["id"])
+                 .groupBy("order_id").agg(F.sum("amount").alias("_base")))
     tabs = db.pos_orders.select(F.col("id").alias("order_id"), "table_id",
                                 (F.col("total_price") - F.col("discount")).alias("_net"),
                                 F.lit(True).alias("_o"))

@@ -82,7 +82,9 @@ def replay_inputs(db: Snapshot, cmds: DataFrame | None = None) -> tuple[DataFram
                                   F.col("product_name").alias("p_name"),
                                   F.col("price").alias("p_price"), F.lit(True).alias("p_ok"))
     customers = db.customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("c_ok"))
-    paid = db.once("payments").groupBy("order_id").agg(F.sum("amount").alias("o_base_paid"))
+    paid = (db.payments.join(c.select("order_id").distinct(), "order_id", "left_semi")
+            .dropDuplicates(["id"])
+            .groupBy("order_id").agg(F.sum("amount").alias("o_base_paid")))
     tabs = db.pos_orders.select(
         F.col("id").alias("order_id"), F.col("total_price").alias("o_total"),
         F.col("discount").alias("o_discount"), F.col("paid_amount").alias("o_paid"),

@@ -99,12 +99,17 @@ class Snapshot(Mapping):
     def __len__(self) -> int:
         return len(list(iter(self)))
 
-    def once(self, name: str) -> DataFrame:
+    def once(self, name: str, where=None) -> DataFrame:
         """The table with each key once. Payments, audit rows and commands can
         arrive twice as exact copies; copies share their key, so dropping
-        repeats of the key is exact."""
+        repeats of the key is exact. A ``where`` condition is applied before
+        the repeats are dropped (copies agree on every column, so this is
+        equivalent), which lets the filter reach the Parquet scan."""
         key = "seq" if name == "pos_commands" else "id"
-        return self[name].dropDuplicates([key])
+        df = self[name]
+        if where is not None:
+            df = df.filter(where)
+        return df.dropDuplicates([key])
 
     def replace(self, **tables: DataFrame) -> "Snapshot":
         """A new snapshot with some tables swapped; this one is unchanged."""
