@@ -103,7 +103,7 @@ def mark_items_paid(items: DataFrame, accepted: DataFrame) -> tuple[DataFrame, D
     new_items = _cols(items.join(gains, "id", "left").withColumn(
         "paid_quantity",
         (F.col("paid_quantity") + F.coalesce("_gain", F.lit(0))).cast("int")), ORDER_ITEMS)
-    changed = (new_items.join(gains, "id", "left_semi")
+    changed = (new_items.join(gains.filter(F.col("_gain") != 0), "id", "left_semi")
                .select("id", "order_id", "quantity", "paid_quantity"))
     return new_items, changed
 

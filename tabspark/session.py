@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every tabspark job expects: wall-clock times are read in UTC so that
 # no zone shift happens, AQE re-plans joins and skewed partitions at run time,
-# and dimension joins broadcast only below the checked size threshold.
+# dimension joins broadcast only below the checked size threshold, and stream
+# state (every id seen, for exact dedupe) lives in RocksDB rather than the heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
