@@ -114,3 +114,10 @@ def test_customer_label(spark):
                                "name string, phone string")
     got = [r[0] for r in df.select(fn.customer_label("name", "phone")).collect()]
     assert got == ["Ali  - 0555 1", "Can ", "Eda "]
+
+
+def test_parse_amount(spark):
+    raw = ["₺1.234,50", "50", "12,5", "-7", "abc", "", None, "₺ 40,00"]
+    got = one_col(spark, raw, "string", fn.parse_amount)
+    assert [None if x is None else str(x) for x in got] == [
+        "1.23", "50.00", "12.50", "7.00", None, None, None, "40.00"]
