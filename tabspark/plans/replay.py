@@ -3,14 +3,14 @@
 Across command kinds the set-wise rules no longer compose: a line cancelled
 to zero and added again is a new line at the current price, and a payment
 settles against the total at that moment. Each of these commands touches one
-tab, so the replay is exact per tab: commands are grouped by order_id,
-cogrouped with that tab's current lines, and folded in seq order inside an
-Arrow-batched ``applyInPandas``. Validation that needs other tables (product
+tab, so the replay is exact per tab: commands and the tab's current lines
+are shuffled together by order_id, sorted, and folded in seq order inside an
+Arrow-batched ``mapInPandas``. Validation that needs other tables (product
 prices, customers, tab state, the tab's payments so far) is joined in by
 Spark beforehand, so the Python step is a small pure state machine.
 
-The fold holds one tab at a time; its memory is the tab's lines and
-commands, which a single tab keeps small.
+The fold streams through rows sorted by tab and holds one tab's lines at a
+time; a tab's commands are never gathered.
 """
 
 from __future__ import annotations
@@ -114,113 +114,154 @@ def replay_inputs(db: Snapshot, cmds: DataFrame | None = None) -> tuple[DataFram
     return c, lines, max_id(db.order_items)
 
 
-def _fold(line_base: int):
-    def fold(cmds: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
-        out: list[dict] = []
-        if cmds.empty:
-            return _typed(out)
-        cmds = cmds.sort_values("seq")
-        first = cmds.iloc[0]
-        order_id = int(first["order_id"]) if pd.notna(first["order_id"]) else None
-        known = bool(first["o_ok"]) if pd.notna(first["o_ok"]) else False
-        state = {}
-        for r in lines.itertuples(index=False):
-            state[int(r.id)] = {
-                "product_id": int(r.product_id), "qty": int(r.quantity),
-                "price": r.price_at_time, "note": r.note,
-                "name": r.cur_name if isinstance(r.cur_name, str) else None,
-            }
-        if known:
-            total, discount = first["o_total"], first["o_discount"]
-            paid_amount, status = first["o_paid"], first["o_status"]
-            closed_at = first["o_closed_at"]
-            paid_sum = first["o_base_paid"] if pd.notna(first["o_base_paid"]) else \
-                decimal.Decimal(0)
-        touched = False
+class _TabState:
+    """One tab's state while its rows stream by: its lines first, then its
+    commands in seq order."""
 
-        def recompute():
-            return sum((decimal.Decimal(v["qty"]) * v["price"] for v in state.values()),
-                       decimal.Decimal(0)).quantize(CENT)
+    def __init__(self, order_id):
+        self.order_id = order_id
+        self.state: dict[int, dict] = {}
+        self.opened = False
+        self.known = False
+        self.touched = False
 
-        for r in cmds.itertuples(index=False):
-            row = {"kind": "cmd", "seq": int(r.seq), "order_id": order_id}
-            reason = r.static_reason if isinstance(r.static_reason, str) else None
-            if reason is None and r.command == "add":
-                note = r.note if isinstance(r.note, str) else None
-                target = None
-                if note is None:
-                    same = [i for i, v in state.items()
-                            if v["note"] is None and v["product_id"] == int(r.product_id)]
-                    target = min(same) if same else None
-                if target is not None:
-                    state[target]["qty"] += int(r.quantity)
-                else:
-                    target = line_base + 1 + int(r.seq)
-                    state[target] = {"product_id": int(r.product_id), "qty": int(r.quantity),
-                                     "price": r.p_price, "note": note, "name": r.p_name}
-                total = recompute()
-                row.update(order_item_id=target, product_id=int(r.product_id),
-                           product_name=r.p_name, quantity=int(r.quantity),
-                           price_at_time=r.p_price, note=note, action="add")
-            elif reason is None and r.command == "cancel":
-                item = int(r.item_id) if pd.notna(r.item_id) else None
-                line = state.get(item) if item is not None else None
-                if line is None:
-                    reason = "line"
-                elif line["name"] is None:
-                    reason = "product"
+    def line(self, r) -> None:
+        self.state[int(r.id)] = {
+            "product_id": int(r.product_id), "qty": int(r.quantity),
+            "price": r.price_at_time, "note": r.note if isinstance(r.note, str) else None,
+            "name": r.cur_name if isinstance(r.cur_name, str) else None,
+        }
+
+    def _recompute(self):
+        return sum((decimal.Decimal(v["qty"]) * v["price"] for v in self.state.values()),
+                   decimal.Decimal(0)).quantize(CENT)
+
+    def command(self, r, line_base: int) -> dict:
+        if not self.opened:
+            self.opened = True
+            self.known = bool(r.o_ok) if pd.notna(r.o_ok) else False
+            if self.known:
+                self.total, self.discount = r.o_total, r.o_discount
+                self.paid_amount, self.status = r.o_paid, r.o_status
+                self.closed_at = r.o_closed_at
+                self.paid_sum = r.o_base_paid if pd.notna(r.o_base_paid) else \
+                    decimal.Decimal(0)
+        state = self.state
+        row = {"kind": "cmd", "seq": int(r.seq), "order_id": self.order_id}
+        reason = r.static_reason if isinstance(r.static_reason, str) else None
+        if reason is None and r.command == "add":
+            note = r.note if isinstance(r.note, str) else None
+            target = None
+            if note is None:
+                same = [i for i, v in state.items()
+                        if v["note"] is None and v["product_id"] == int(r.product_id)]
+                target = min(same) if same else None
+            if target is not None:
+                state[target]["qty"] += int(r.quantity)
+            else:
+                target = line_base + 1 + int(r.seq)
+                state[target] = {"product_id": int(r.product_id), "qty": int(r.quantity),
+                                 "price": r.p_price, "note": note, "name": r.p_name}
+            self.total = self._recompute()
+            row.update(order_item_id=target, product_id=int(r.product_id),
+                       product_name=r.p_name, quantity=int(r.quantity),
+                       price_at_time=r.p_price, note=note, action="add")
+        elif reason is None and r.command == "cancel":
+            item = int(r.item_id) if pd.notna(r.item_id) else None
+            line = state.get(item) if item is not None else None
+            if line is None:
+                reason = "line"
+            elif line["name"] is None:
+                reason = "product"
+            else:
+                q = int(r.quantity) if pd.notna(r.quantity) else None
+                amount = q if q is not None and q > 0 else line["qty"]
+                if amount >= line["qty"]:
+                    del state[item]
                 else:
-                    q = int(r.quantity) if pd.notna(r.quantity) else None
-                    amount = q if q is not None and q > 0 else line["qty"]
-                    if amount >= line["qty"]:
-                        del state[item]
-                    else:
-                        line["qty"] -= amount
-                    total = recompute()
-                    row.update(product_id=line["product_id"], product_name=line["name"],
-                               quantity=amount, price_at_time=line["price"],
-                               note=line["note"], action="cancel")
-            elif reason is None and r.command == "discount":
-                discount = r.disc_value
-                row.update(product_id=0, product_name="İSKONTO", quantity=1,
-                           price_at_time=-r.disc_value, action="discount")
-            elif reason is None and r.command == "pay":
-                amount = r.amount if pd.notna(r.amount) else None
-                if amount is None:
-                    rest = total - discount - paid_sum
-                    amount = rest if rest > 0 else None
-                if amount is None:
-                    reason = "amount"
+                    line["qty"] -= amount
+                self.total = self._recompute()
+                row.update(product_id=line["product_id"], product_name=line["name"],
+                           quantity=amount, price_at_time=line["price"],
+                           note=line["note"], action="cancel")
+        elif reason is None and r.command == "discount":
+            self.discount = r.disc_value
+            row.update(product_id=0, product_name="İSKONTO", quantity=1,
+                       price_at_time=-r.disc_value, action="discount")
+        elif reason is None and r.command == "pay":
+            amount = r.amount if pd.notna(r.amount) else None
+            if amount is None:
+                rest = self.total - self.discount - self.paid_sum
+                amount = rest if rest > 0 else None
+            if amount is None:
+                reason = "amount"
+            else:
+                self.paid_sum = self.paid_sum + amount
+                remaining = self.total - self.discount - self.paid_sum
+                closed = remaining <= TOLERANCE
+                if closed:
+                    self.status = "credit" if r.method == "veresiye" else "paid"
+                    self.closed_at = r.ts
+                self.paid_amount = self.paid_sum
+                row.update(pay_amount=amount, total_paid=self.paid_sum,
+                           remaining=decimal.Decimal(0) if closed else remaining,
+                           closed=closed, action="pay")
+        row["reason"] = reason
+        self.touched = self.touched or reason is None
+        return row
+
+    def final(self) -> list[dict]:
+        if not (self.known and self.touched):
+            return []
+        return [{"kind": "tab", "order_id": self.order_id, "total_price": self.total,
+                 "discount": self.discount, "paid_amount": self.paid_amount,
+                 "status": self.status, "closed_at": self.closed_at,
+                 "line_count": len(self.state),
+                 "unit_count": sum(v["qty"] for v in self.state.values())}]
+
+
+def _stream_fold(line_base: int):
+    def fold(batches):
+        tab = None
+        for batch in batches:
+            out: list[dict] = []
+            for r in batch.itertuples(index=False):
+                oid = int(r.order_id) if pd.notna(r.order_id) else None
+                if tab is None or oid != tab.order_id:
+                    if tab is not None:
+                        out.extend(tab.final())
+                    tab = _TabState(oid)
+                if r.row_kind == 0:
+                    tab.line(r)
                 else:
-                    paid_sum = paid_sum + amount
-                    remaining = total - discount - paid_sum
-                    closed = remaining <= TOLERANCE
-                    if closed:
-                        status = "credit" if r.method == "veresiye" else "paid"
-                        closed_at = r.ts
-                    paid_amount = paid_sum
-                    row.update(pay_amount=amount, total_paid=paid_sum,
-                               remaining=decimal.Decimal(0) if closed else remaining,
-                               closed=closed, action="pay")
-            row["reason"] = reason
-            touched = touched or reason is None
-            out.append(row)
-        if known and touched:
-            out.append({"kind": "tab", "order_id": order_id, "total_price": total,
-                        "discount": discount, "paid_amount": paid_amount, "status": status,
-                        "closed_at": closed_at, "line_count": len(state),
-                        "unit_count": sum(v["qty"] for v in state.values())})
-        return _typed(out)
+                    out.append(tab.command(r, line_base))
+            if out:
+                yield _typed(out)
+        if tab is not None:
+            last = tab.final()
+            if last:
+                yield _typed(last)
     return fold
 
 
 def replay(db: Snapshot, cmds: DataFrame | None = None) -> DataFrame:
     """The fold's rows: one 'cmd' row per command (reason NULL when accepted,
     with its audit or payment fields) and one 'tab' row per tab with an
-    accepted command, holding the tab's final state."""
+    accepted command, holding the tab's final state.
+
+    One shuffle on order_id brings each tab's lines and commands together,
+    sorted lines first and then commands by seq; the fold streams through
+    each partition batch by batch and holds only the current tab's lines, so
+    a tab with very many commands is never gathered in memory."""
     c, lines, line_base = replay_inputs(db, cmds)
-    rows = (c.groupBy("order_id").cogroup(lines.groupBy("order_id"))
-            .applyInPandas(_fold(line_base), FOLD_SCHEMA))
+    line_rows = lines.select(
+        "order_id", F.lit(0).alias("row_kind"), F.col("id").alias("row_order"), "id",
+        "product_id", "quantity", "price_at_time", "note", "cur_name")
+    cmd_rows = c.withColumn("row_kind", F.lit(1)).withColumn("row_order", F.col("seq"))
+    rows = (line_rows.unionByName(cmd_rows, allowMissingColumns=True)
+            .repartition("order_id")
+            .sortWithinPartitions("order_id", "row_kind", "row_order")
+            .mapInPandas(_stream_fold(line_base), FOLD_SCHEMA))
     for name, dtype in MONEY_FIELDS.items():
         rows = rows.withColumn(name, (F.col(name).cast("decimal(38,0)") / 100).cast(dtype))
     return rows
