@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,13 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Jobs write their outputs and lineage cuts below it, so they survive the
-    loss of any executor.
+    loss of any executor. Where the setting is missing, a local session gets
+    a temporary folder; a cluster has none that all its executors see.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
+    if not folder and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabspark-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can reach"
