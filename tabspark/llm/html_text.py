@@ -45,6 +45,7 @@ SPACED = {"br", "td", "th"}
 # Start tags that end an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+SHARES = 64
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -176,10 +177,13 @@ def extract_text(pages: DataFrame, threshold: float = 0.2, min_pages: int = 5) -
     """page_id, url and the main text of every page."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                         F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
-    # One short list per host: the branches of its template.
+    # One short list per host: the branches of its template. It is repeated for each of SHARES
+    # parts of a host's pages, so that the pages of a large host don't meet in one task.
     cuts = style_tree(rows).where((F.col("pages") >= min_pages)
                                   & (F.col("importance") < threshold)) \
-        .groupBy("host").agg(F.collect_list("branch").alias("cut"))
+        .groupBy("host").agg(F.collect_list("branch").alias("cut")) \
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    rows = rows.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int"))
 
     def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
         text = [Page(source, frozenset(cut or ())).text() for source, cut in
@@ -188,7 +192,7 @@ def extract_text(pages: DataFrame, threshold: float = 0.2, min_pages: int = 5) -
             [batch.column("page_id"), batch.column("url"), pa.array(text, pa.string())],
             ["page_id", "url", "text"])
 
-    return map_slices(rows.join(cuts, "host", "left").select("page_id", "url", "html", "cut"),
+    return map_slices(rows.join(cuts, ["host", "share"], "left").select("page_id", "url", "html", "cut"),
                       clean, "page_id bigint, url string, text string")
 
 
