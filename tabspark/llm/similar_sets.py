@@ -124,11 +124,12 @@ def meeting_groups(sets: DataFrame, percent: int) -> DataFrame:
     shared = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
     # N-grams of one set alone come first in the order, so the shared ones fill what is left of
     # the prefix in which similar sets must meet.
-    index = grams.join(shared, "gram").groupBy("sig").agg(
+    index = written(grams.join(shared, "gram").groupBy("sig").agg(
         F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("g")) \
         .withColumn("prefix", F.size("g") - _needed(F.col("n"), percent).cast("int") + 1) \
         .where("prefix > 0").select("sig", F.explode(F.slice("g", F.lit(1), F.col("prefix")))
-                                    .alias("g")).select("sig", F.col("g.gram").alias("gram"))
+                                    .alias("g")).select("sig", F.col("g.gram").alias("gram")),
+                    "rare-grams")
     leaders = index.groupBy("gram").agg(F.min("sig").alias("leader"), F.count("*").alias("sets")) \
         .where("sets > 1").select("gram", "leader")
     return index.join(leaders, "gram").select("leader", "sig").distinct()
