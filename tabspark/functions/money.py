@@ -40,8 +40,9 @@ def parse_discount(raw: Column | str) -> Column:
     c = F.col(raw) if isinstance(raw, str) else raw
     dotted = F.regexp_replace(c, r"^([^,]*),", "$1.")
     number = F.regexp_extract(
-        dotted, r"^" + _WS + r"*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))", 1
+        dotted, r"^" + _WS + r"*([+-]?(?:[0-9]+(?:\.[0-9]{0,3})?|\.[0-9]{1,3}))", 1
     )
+    # The third decimal settles the rounding; more would round twice.
     value = F.round(number.try_cast("decimal(38,10)"), 2).try_cast(MONEY)
     return F.coalesce(value, F.lit(0).cast(MONEY))
 
@@ -54,5 +55,5 @@ def parse_amount(raw: Column | str) -> Column:
     c = F.col(raw) if isinstance(raw, str) else raw
     cleaned = F.regexp_replace(F.regexp_replace(c, "₺", ""), ",", ".")
     cleaned = F.regexp_replace(cleaned, r"[^0-9.]", "")
-    number = F.regexp_extract(cleaned, r"^([0-9]+(?:\.[0-9]*)?|\.[0-9]+)", 1)
+    number = F.regexp_extract(cleaned, r"^([0-9]+(?:\.[0-9]{0,3})?|\.[0-9]{1,3})", 1)
     return F.round(number.try_cast("decimal(38,10)"), 2).try_cast(MONEY)

@@ -57,17 +57,21 @@ def discount_total(db: Snapshot, start=None, end=None) -> DataFrame:
             .agg(F.coalesce(F.sum("discount"), _zero()).cast(SUM_MONEY).alias("discount")))
 
 
-def _takings_rows(db: Snapshot, start=None, end=None) -> DataFrame:
+def _takings_rows(db: Snapshot, start=None, end=None, all_closings: bool = False) -> DataFrame:
     """Payments and positive tab discounts as one stream of (method, amount,
-    discount, pay_time, close_time) rows, so one aggregate covers both."""
+    discount, at) rows, so one aggregate covers both. With ``all_closings``
+    tabs closed without a discount have a row too, with a NULL discount."""
+    discounted = F.col("discount") > 0
     pays = counted_payments(db, start, end).select(
         "payment_method", "amount", F.lit(None).cast(MONEY).alias("discount"),
         F.col("created_at").alias("at"))
     discounts = (db.pos_orders
                  .filter(F.col("closed_at").isNotNull()
-                         & in_range("closed_at", start, end) & (F.col("discount") > 0))
+                         & in_range("closed_at", start, end)
+                         & (F.lit(True) if all_closings else discounted))
                  .select(F.lit(None).cast("string").alias("payment_method"),
-                         F.lit(None).cast(MONEY).alias("amount"), "discount",
+                         F.lit(None).cast(MONEY).alias("amount"),
+                         F.when(discounted, F.col("discount")).alias("discount"),
                          F.col("closed_at").alias("at")))
     return pays.unionByName(discounts)
 
@@ -93,7 +97,7 @@ def daily_summary(db: Snapshot, start=None, end=None) -> DataFrame:
 def daily_summary_history(db: Snapshot) -> DataFrame:
     """daily_summary for every business day (06:00 to 04:00 next day) with at
     least one payment or closed tab; times in the 04:00–06:00 gap count nowhere."""
-    rows = _takings_rows(db).filter(business_covered("at"))
+    rows = _takings_rows(db, all_closings=True).filter(business_covered("at"))
     return _with_total(rows.groupBy(business_day("at").alias("business_day"))
                        .agg(*_takings_aggs()))
 
@@ -285,9 +289,7 @@ def staff_report(db: Snapshot) -> DataFrame:
 
 # --- audit log ------------------------------------------------------------------
 
-def item_log_report(db: Snapshot, start=None, end=None) -> DataFrame:
-    """Audit rows logged in range whose user and table exist, with staff and
-    table names and the line value, newest first."""
+def _item_log_rows(db: Snapshot, start=None, end=None) -> DataFrame:
     logs = db.once("item_logs", in_range("logged_at", start, end))
     users = db.users.select(F.col("id").alias("user_id"), "username")
     tables = db.dining_tables.select(F.col("id").alias("table_id"), "table_name")
@@ -296,14 +298,19 @@ def item_log_report(db: Snapshot, start=None, end=None) -> DataFrame:
                     "quantity", "price_at_time",
                     (F.col("quantity") * F.col("price_at_time")).cast(LINE_VALUE)
                     .alias("line_total"),
-                    "note", "action", "logged_at")
-            .orderBy(F.desc("logged_at"), F.desc("id")))
+                    "note", "action", "logged_at"))
+
+
+def item_log_report(db: Snapshot, start=None, end=None) -> DataFrame:
+    """Audit rows logged in range whose user and table exist, with staff and
+    table names and the line value, newest first."""
+    return _item_log_rows(db, start, end).orderBy(F.desc("logged_at"), F.desc("id"))
 
 
 def signed_audit_amounts(db: Snapshot, start=None, end=None) -> DataFrame:
     """|quantity × price| of each item_log_report row, negative for cancels
     and discounts whatever the stored sign."""
-    rows = item_log_report(db, start, end)
+    rows = _item_log_rows(db, start, end)
     value = F.abs(F.col("line_total"))
     signed = F.when(F.col("action").isin("cancel", "discount"), -value).otherwise(value)
     return rows.select("id", "action", signed.cast(LINE_VALUE).alias("signed_total"))
@@ -381,8 +388,8 @@ rows AS (
   SELECT payment_method, amount, CAST(NULL AS DECIMAL(10,2)) AS discount, created_at AS at_time
   FROM pays WHERE order_id IN (SELECT id FROM pos_orders)
   UNION ALL
-  SELECT NULL, NULL, discount, closed_at FROM pos_orders
-  WHERE closed_at IS NOT NULL AND discount > 0),
+  SELECT NULL, NULL, CASE WHEN discount > 0 THEN discount END, closed_at FROM pos_orders
+  WHERE closed_at IS NOT NULL),
 dated AS (SELECT *, CAST(at_time - INTERVAL 6 HOUR AS DATE) AS business_day FROM rows),
 covered AS (
   SELECT * FROM dated

@@ -168,7 +168,7 @@ PARSED_DISCOUNTS_SQL = rf"""
 WITH c AS (SELECT DISTINCT seq, discount FROM pos_commands WHERE command = 'discount'),
 n AS (SELECT seq, discount AS raw,
              regexp_extract(regexp_replace(discount, '^([^,]*),', '\1.'),
-                            '^{_WS_RE2}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1) AS num
+                            '^{_WS_RE2}*([+-]?(?:[0-9]+(?:\.[0-9]{{0,3}})?|\.[0-9]{{1,3}}))', 1) AS num
       FROM c)
 SELECT seq, raw,
        coalesce(TRY_CAST(round(TRY_CAST(num AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)), 0.00)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.schemas import SNAPSHOT_SCHEMAS
+from tabspark.session import shared_dir
 
 REJECT_COLUMNS = ("seq", "command", "reason")
 
@@ -53,12 +54,10 @@ class JobResult:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small intermediate result once for the several outputs that
-    read it. With spark.checkpoint.dir set this is a reliable checkpoint (it
-    survives the loss of executors and cuts the lineage); otherwise the rows
-    are cached."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    read it: a reliable checkpoint in the shared folder, which survives the
+    loss of executors and cuts the lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:

@@ -340,16 +340,19 @@ def kitchen_tickets(db: Snapshot, cmds: DataFrame | None = None) -> DataFrame:
     (or 'Masa <id>'), waiter ('Sistem' if unknown), the cart's first time,
     '<q> x  <name>' lines each followed by '   * <note>' when noted, the
     table name in capitals and the item count (a 0 or NULL quantity counts 1).
-    Entries whose product is unknown are left out."""
+    Entries whose product is unknown are left out; a cart of such entries
+    alone has a ticket without lines."""
     adds = _cmds(db, "add", cmds)
     entries = consolidate_cart(db, adds).join(
-        db.products.select(F.col("id").alias("product_id"), "product_name"), "product_id")
+        db.products.select(F.col("id").alias("product_id"), "product_name"), "product_id", "left")
+    known = F.col("product_name").isNotNull()
     carts = adds.groupBy("order_id", "user_id").agg(F.min("ts").alias("first_ts"))
     tabs = db.pos_orders.select(F.col("id").alias("order_id"), "table_id")
     line = F.concat(F.col("quantity").cast("string"), F.lit(" x  "), F.col("product_name"))
     note = F.concat(F.lit("   * "), F.col("note"))
-    texts = F.when(F.col("note").isNotNull(), F.array(line, note)).otherwise(F.array(line))
-    counted = F.when(F.col("quantity").isNull() | (F.col("quantity") == 0), F.lit(1)) \
+    texts = F.when(~known, F.array().cast("array<string>")).when(
+        F.col("note").isNotNull(), F.array(line, note)).otherwise(F.array(line))
+    counted = F.when(~known, F.lit(0)).when(F.col("quantity").isNull() | (F.col("quantity") == 0), F.lit(1)) \
         .otherwise(F.col("quantity"))
     per_cart = (entries.join(tabs, "order_id")
                 .groupBy("order_id", "user_id")

@@ -249,7 +249,9 @@ def replay(db: Snapshot, cmds: DataFrame | None = None) -> DataFrame:
     with its audit or payment fields) and one 'tab' row per tab with an
     accepted command, holding the tab's final state.
 
-    One shuffle on order_id brings each tab's lines and commands together,
+    One shuffle on a hash of order_id brings each tab's lines and commands together
+    (on the bare column Spark would drop it where both sides are partitioned
+    by order_id already, yet not into the same tasks),
     sorted lines first and then commands by seq; the fold streams through
     each partition batch by batch and holds only the current tab's lines, so
     a tab with very many commands is never gathered in memory."""
@@ -259,7 +261,7 @@ def replay(db: Snapshot, cmds: DataFrame | None = None) -> DataFrame:
         "product_id", "quantity", "price_at_time", "note", "cur_name")
     cmd_rows = c.withColumn("row_kind", F.lit(1)).withColumn("row_order", F.col("seq"))
     rows = (line_rows.unionByName(cmd_rows, allowMissingColumns=True)
-            .repartition("order_id")
+            .repartition(F.xxhash64("order_id"))
             .sortWithinPartitions("order_id", "row_kind", "row_order")
             .mapInPandas(_stream_fold(line_base), FOLD_SCHEMA))
     for name, dtype in MONEY_FIELDS.items():

@@ -23,12 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_table(df: DataFrame, path: str, table: str, mode: str = "errorifexists") -> None:
     """Write one snapshot table; facts get a 'yyyy-MM' month partition of
-    their time column so that range reports prune whole months."""
+    their time column, large months in several files. Overwriting replaces
+    the whole table, also months that the new rows lack."""
     time_col = FACT_TIME_COLUMN.get(table)
     if time_col:
         (df.withColumn(MONTH_COLUMN, month_label(time_col))
-         .repartition(MONTH_COLUMN)
-         .write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path))
+         .hint("rebalance", MONTH_COLUMN)
+         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(MONTH_COLUMN).parquet(path))
     else:
         df.write.mode(mode).parquet(path)
 

@@ -84,8 +84,6 @@ def test_kitchen_tickets_brute_force(spark, folder):
             continue
         entries = [e for e in sorted(cart["entries"], key=lambda e: e["seq"])
                    if e["pid"] in products]
-        if not entries:
-            continue
         name = tables.get(tabs[oid], f"Masa {tabs[oid]}")
         lines = []
         for e in entries:
