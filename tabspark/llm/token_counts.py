@@ -70,6 +70,7 @@ class PrefixCounter:
         self.fits: dict[tuple[str, str], bool] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
         self.prefixes = WordTable(self._open)
+        self.totals = WordTable(lambda word: self.word_counts(word, False)[0], 100_000)
         # White space never lies inside a word, so text between white space is counted once.
         self.chunks = WordTable(lambda chunk: sum(
             self.word_counts(w, False)[0] for w in self.word.findall(self.normalised(chunk))))
@@ -196,8 +197,21 @@ class PrefixCounter:
 
     def fitting(self, text: str, limit: int) -> int:
         """Characters of the longest prefix of the normalised text with at most ``limit``
-        tokens."""
-        return int(np.flatnonzero(self.prefix_counts(text) <= limit)[-1])
+        tokens. Whole words are skipped by their totals; only the word in which the limit is
+        passed is looked into."""
+        if self.special_at.search(text):
+            return int(np.flatnonzero(self.prefix_counts(text) <= limit)[-1])
+        text = self.normalised(text)
+        base, best = 0, len(text)
+        for m in self.word.finditer(text):
+            if base >= limit:  # any part of this word is a token more
+                return m.start() if base == limit else best
+            total = self.totals[m[0]]
+            if base + total > limit:
+                fit = [k for k, c in enumerate(self.word_counts(m[0]), 1) if base + c <= limit]
+                best = m.start() + max(fit, default=0)
+            base += total
+        return best
 
 
 @lru_cache(maxsize=2)
