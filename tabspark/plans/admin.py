@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabspark.functions import name_key
-from tabspark.plans.base import JobResult, flagged, materialize, max_id, reject_rows, union_all
+from tabspark.plans.base import (
+    JobResult, flagged, materialize, max_id, reject_rows, typed, union_all,
+)
 from tabspark.schemas import (
     CATEGORIES, CUSTOMERS, DINING_TABLES, MONEY, PRODUCTS, SNAPSHOT_SCHEMAS, TABLE_STATES, USERS,
 )
 from tabspark.sources.snapshot import Snapshot
 
 
-def _cols(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 def set_table_status(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     """The valid 'table_status' command with the highest seq sets each
     table's state (lower case); open tabs are not consulted."""
@@ -33,7 +31,7 @@ def set_table_status(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     rejects = reject_rows(c.filter(F.col("reason").isNotNull()), "table_status", F.col("reason"))
     last = (c.filter(F.col("reason").isNull()).groupBy(F.col("table_id").alias("id"))
             .agg(F.max_by("new_status", "seq").alias("_s")))
-    tables = _cols(db.dining_tables.join(last, "id", "left")
+    tables = typed(db.dining_tables.join(last, "id", "left")
                    .withColumn("status", F.coalesce("_s", "status")), DINING_TABLES)
     return JobResult(tables, rejects, {"dining_tables": tables})
 
@@ -54,7 +52,7 @@ def update_products(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     rejects = reject_rows(c.filter(F.col("reason").isNotNull()), "edit_product", F.col("reason"))
     last = (c.filter(F.col("reason").isNull()).groupBy(F.col("product_id").alias("id"))
             .agg(F.max_by(F.struct("new_name", "new_price"), "seq").alias("_e")))
-    products = _cols(db.products.join(last, "id", "left")
+    products = typed(db.products.join(last, "id", "left")
                      .withColumn("product_name", F.coalesce("_e.new_name", "product_name"))
                      .withColumn("price", F.coalesce("_e.new_price", "price")), PRODUCTS)
     return JobResult(products, rejects, {"products": products})
@@ -145,7 +143,7 @@ def append_dimension(db: Snapshot, candidates: DataFrame, created_at) -> JobResu
             rows = ok.select(new_id.alias("id"), "name", "phone",
                              F.lit(0).cast(MONEY).alias("balance"), ts.alias("created_at"))
             schema = CUSTOMERS
-        tables[target] = db[target].unionByName(_cols(rows, schema))
+        tables[target] = db[target].unionByName(typed(rows, schema))
     return JobResult(union_all(results), union_all(parts), tables)
 
 

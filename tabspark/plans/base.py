@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabspark.schemas import SNAPSHOT_SCHEMAS
 from tabspark.session import shared_dir
@@ -60,6 +61,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def typed(df: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, in its order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """The largest id of a table (0 when empty): one scalar aggregate."""
     value = df.agg(F.max(col)).first()[0]

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from tabspark.functions import format_money, format_time, normalize_note, parse_discount
 from tabspark.plans.base import (
-    JobResult, flagged, materialize, max_id, new_id, reject_rows, union_all,
+    JobResult, flagged, materialize, max_id, new_id, reject_rows, typed, union_all,
 )
 from tabspark.schemas import MONEY, ORDER_ITEMS, ITEM_LOGS, POS_ORDERS
 from tabspark.sources.snapshot import Snapshot
@@ -33,10 +33,6 @@ def _cmds(db: Snapshot, kind: str, cmds: DataFrame | None) -> DataFrame:
     return cmds.filter(F.col("command") == kind).dropDuplicates(["seq"])
 
 
-def _cols(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 def recompute_totals(orders: DataFrame, items: DataFrame, touched: DataFrame) -> DataFrame:
     """pos_orders with total_price = Σ quantity × price_at_time of the current
     lines for the touched tabs (column order_id), 0 when none are left."""
@@ -45,7 +41,7 @@ def recompute_totals(orders: DataFrame, items: DataFrame, touched: DataFrame) ->
     upd = touched.join(sums, "order_id", "left").select(
         F.col("order_id").alias("id"),
         F.coalesce("_t", F.lit(0)).cast(MONEY).alias("_new_total"))
-    return _cols(orders.join(upd, "id", "left").withColumn(
+    return typed(orders.join(upd, "id", "left").withColumn(
         "total_price", F.coalesce("_new_total", "total_price")), POS_ORDERS)
 
 
@@ -132,8 +128,8 @@ def add_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
         new_id(line_base).alias("id"), "order_id", "product_id", "quantity",
         F.lit(0).alias("paid_quantity"), F.col("price").alias("price_at_time"), "note",
         F.col("user_id").alias("added_by"), F.col("ts").alias("created_at"))
-    new_items = union_all([_cols(items, ORDER_ITEMS), _cols(inserted_plain, ORDER_ITEMS),
-                           _cols(inserted_noted, ORDER_ITEMS)])
+    new_items = union_all([typed(items, ORDER_ITEMS), typed(inserted_plain, ORDER_ITEMS),
+                           typed(inserted_noted, ORDER_ITEMS)])
 
     touched = ok.select("order_id").distinct()
     orders = recompute_totals(db.pos_orders, new_items, touched)
@@ -147,7 +143,7 @@ def add_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
         "table_id", "user_id", "product_id", "product_name", "quantity",
         F.col("price").alias("price_at_time"), "note", F.lit("add").alias("action"),
         F.col("ts").alias("logged_at"))
-    item_logs = db.item_logs.unionByName(_cols(logs, ITEM_LOGS))
+    item_logs = db.item_logs.unionByName(typed(logs, ITEM_LOGS))
     return JobResult(new_items, rejects,
                      {"order_items": new_items, "pos_orders": orders, "item_logs": item_logs})
 
@@ -193,7 +189,7 @@ def cancel_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     items = (db.order_items.join(per_line, "id", "left")
              .filter(F.coalesce("_del", F.lit(0)) == 0)
              .withColumn("quantity", (F.col("quantity") - F.coalesce("_dq", F.lit(0))).cast("int")))
-    items = _cols(items, ORDER_ITEMS)
+    items = typed(items, ORDER_ITEMS)
     touched = accepted.select("order_id").distinct()
     orders = recompute_totals(db.pos_orders, items, touched)
     log_base = max_id(db.item_logs)
@@ -204,7 +200,7 @@ def cancel_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
         "table_id", "user_id", "product_id", "product_name",
         F.col("_amount").cast("int").alias("quantity"), "price_at_time", "note",
         F.lit("cancel").alias("action"), F.col("ts").alias("logged_at"))
-    item_logs = db.item_logs.unionByName(_cols(logs, ITEM_LOGS))
+    item_logs = db.item_logs.unionByName(typed(logs, ITEM_LOGS))
     return JobResult(items, rejects,
                      {"order_items": items, "pos_orders": orders, "item_logs": item_logs})
 
@@ -230,7 +226,7 @@ def apply_discounts(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     per_tab = known.groupBy("order_id").agg(F.max_by("value", "seq").alias("discount"),
                                              F.count(F.lit(1)).alias("log_rows"))
     upd = per_tab.select(F.col("order_id").alias("id"), F.col("discount").alias("_d"))
-    orders = _cols(db.pos_orders.join(upd, "id", "left")
+    orders = typed(db.pos_orders.join(upd, "id", "left")
                    .withColumn("discount", F.coalesce("_d", "discount")), POS_ORDERS)
     log_base = max_id(db.item_logs)
     logs = known.select(
@@ -240,7 +236,7 @@ def apply_discounts(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
         (-F.col("value")).cast(MONEY).alias("price_at_time"),
         discount_note(F.col("order_id"), F.col("value")).alias("note"),
         F.lit("discount").alias("action"), F.col("ts").alias("logged_at"))
-    item_logs = db.item_logs.unionByName(_cols(logs, ITEM_LOGS))
+    item_logs = db.item_logs.unionByName(typed(logs, ITEM_LOGS))
     output = per_tab.select("order_id", F.col("discount").cast(MONEY).alias("discount"),
                             F.col("log_rows").cast("bigint").alias("log_rows"))
     return JobResult(output, rejects, {"pos_orders": orders, "item_logs": item_logs})

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from tabspark.functions import truncate_description
 from tabspark.plans.base import (
-    JobResult, flagged, materialize, max_id, new_id, reject_rows, union_all,
+    JobResult, flagged, materialize, max_id, new_id, reject_rows, typed, union_all,
 )
 from tabspark.schemas import CUSTOMER_TRANSACTIONS, CUSTOMERS, MONEY, ORDER_ITEMS, PAYMENTS, \
     PAYMENT_METHODS, POS_ORDERS
@@ -27,10 +27,6 @@ DEBT_PREFIX = "Adisyon #"
 COLLECTION_TEXT = "Tahsilat Alındı (Nakit/Kart)"
 
 
-def _cols(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 def _pay_cmds(db: Snapshot, cmds: DataFrame | None) -> DataFrame:
     if cmds is None:
         return db.commands("pay")
@@ -100,7 +96,7 @@ def mark_items_paid(items: DataFrame, accepted: DataFrame) -> tuple[DataFrame, D
              .filter(F.col("e.id").isNotNull())
              .groupBy(F.col("e.id").alias("id"))
              .agg(F.sum(F.coalesce(F.col("e.paid_qty"), F.lit(0))).alias("_gain")))
-    new_items = _cols(items.join(gains, "id", "left").withColumn(
+    new_items = typed(items.join(gains, "id", "left").withColumn(
         "paid_quantity",
         (F.col("paid_quantity") + F.coalesce("_gain", F.lit(0))).cast("int")), ORDER_ITEMS)
     changed = (new_items.join(gains.filter(F.col("_gain") != 0), "id", "left_semi")
@@ -173,7 +169,7 @@ def apply_payments(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     new_pays = accepted.select(
         new_id(pay_base).alias("id"), "order_id", "amount",
         F.col("method").alias("payment_method"), "customer_id", F.col("ts").alias("created_at"))
-    payments = db.payments.unionByName(_cols(new_pays, PAYMENTS))
+    payments = db.payments.unionByName(typed(new_pays, PAYMENTS))
 
     paid = accepted.groupBy("order_id").agg(F.max_by("total_paid", "seq").alias("_paid"))
     closes = (accepted.filter(F.col("closed")).groupBy("order_id")
@@ -187,7 +183,7 @@ def apply_payments(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
                           .otherwise(F.col("status")))
               .withColumn("closed_at", F.when(closing, F.col("_close.ts"))
                           .otherwise(F.col("closed_at"))))
-    orders = _cols(orders, POS_ORDERS)
+    orders = typed(orders, POS_ORDERS)
     freed = (accepted.filter(F.col("closed")).select(F.col("table_id").alias("id")).distinct()
              .withColumn("_f", F.lit(True)))
     tables = (db.dining_tables.join(freed, "id", "left")
@@ -217,9 +213,9 @@ def post_credit_sales(db: Snapshot, accepted: DataFrame) -> JobResult:
     entries = debts.select(new_id(ledger_base).alias("id"), "customer_id",
                            F.lit("debt").alias("type"), "amount", "description",
                            F.col("ts").alias("created_at"))
-    ledger = db.customer_transactions.unionByName(_cols(entries, CUSTOMER_TRANSACTIONS))
+    ledger = db.customer_transactions.unionByName(typed(entries, CUSTOMER_TRANSACTIONS))
     raise_by = debts.groupBy(F.col("customer_id").alias("id")).agg(F.sum("amount").alias("_up"))
-    customers = _cols(db.customers.join(raise_by, "id", "left").withColumn(
+    customers = typed(db.customers.join(raise_by, "id", "left").withColumn(
         "balance", F.col("balance") + F.coalesce("_up", F.lit(0))), CUSTOMERS)
     output = debts.select("seq", "customer_id", "amount", "description")
     return JobResult(output, db.spark.createDataFrame([], "seq bigint, command string, "
@@ -244,14 +240,14 @@ def collect_debts(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     entries = ok.select(new_id(base).alias("id"), "customer_id", F.lit("payment").alias("type"),
                         "amount", F.lit(COLLECTION_TEXT).alias("description"),
                         F.col("ts").alias("created_at"))
-    ledger = db.customer_transactions.unionByName(_cols(entries, CUSTOMER_TRANSACTIONS))
+    ledger = db.customer_transactions.unionByName(typed(entries, CUSTOMER_TRANSACTIONS))
     per_customer = ok.groupBy("customer_id").agg(F.sum("amount").alias("collected"),
                                                  F.first("balance").alias("_stored"))
     output = per_customer.select(
         "customer_id", F.col("collected").cast("decimal(20,2)").alias("collected"),
         (F.col("_stored") - F.col("collected")).cast(MONEY).alias("balance"))
     lower = per_customer.select(F.col("customer_id").alias("id"), F.col("collected").alias("_d"))
-    customers = _cols(db.customers.join(lower, "id", "left").withColumn(
+    customers = typed(db.customers.join(lower, "id", "left").withColumn(
         "balance", F.col("balance") - F.coalesce("_d", F.lit(0))), CUSTOMERS)
     return JobResult(output, rejects, {"customer_transactions": ledger, "customers": customers})
 

@@ -2,33 +2,30 @@
 
 A move depends on the state earlier moves left: a tab's current table, a
 table freed by an earlier move, lines moved in before. These jobs therefore
-run in rounds. A round takes every pending command that is the earliest
-pending one for each key it touches (its tab, the tab's table, the target
-table; moves merely sharing a source table commute); such commands touch
-disjoint state, so they apply together, set-wise. Applying them cannot change what an earlier command would have
-seen, so the result equals applying all commands one by one in seq order.
-The globally earliest pending command is always ready, so every round makes
-progress; the number of rounds is the longest chain of commands sharing a
-table or tab. Only the tabs, lines and tables the commands touch are carried
-through the rounds, and each round cuts its lineage with a reliable
-checkpoint in spark.checkpoint.dir.
+run in rounds. A round rejects every pending command that can no longer
+succeed and applies, set-wise, every command that no earlier pending one can
+influence. Commands of one round either touch different tabs and tables or
+use a shared table in ways that commute (several moves of items into the same
+tab just add up), so the result equals applying all commands one by one in
+seq order. The earliest pending command is never held back, so every round
+makes progress. Only the tabs, lines and tables the commands touch are
+carried through the rounds.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tabspark.plans.base import JobResult, empty_rejects, flagged, max_id, reject_rows, union_all
-from tabspark.schemas import MONEY, ORDER_ITEMS, POS_ORDERS
+from tabspark.plans.base import JobResult, flagged, max_id, reject_rows, typed
+from tabspark.schemas import ORDER_ITEMS, POS_ORDERS
 from tabspark.sources.snapshot import Snapshot
 from tabspark.session import new_output_dir
 
 
-def _cols(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 class _Rounds:
     """Cuts the lineage between rounds by writing the carried state as small
     Parquet tables under a fresh folder in spark.checkpoint.dir and reading
@@ -39,47 +36,67 @@ class _Rounds:
     def __init__(self, spark, name: str):
         self.spark = spark
         self.folder = new_output_dir(spark, name)
-        self.n = 0
+        self.tables = 0
+        self.verdict_paths: list[str] = []
+
+    def cut(self, *frames: DataFrame) -> list[DataFrame]:
+        """The frames, written as independent concurrent jobs and read back."""
+        paths = [f"{self.folder}/{self.tables + i}" for i in range(len(frames))]
+        self.tables += len(frames)
+
+        def one(df: DataFrame, path: str) -> DataFrame:
+            df.write.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            return list(pool.map(one, frames, paths))
 
-    def cut(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        path = f"{self.folder}/{self.n}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+    def decide(self, verdicts: DataFrame) -> DataFrame:
+        """Like cut, for the commands decided in a round: the reason of each
+        rejected one, the outcome of each applied one."""
+        self.verdict_paths.append(f"{self.folder}/{self.tables}")
+        return self.cut(verdicts)[0]
 
+    def verdicts(self, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self.verdict_paths)
 
-# What each key column names, and whether a command needs it alone. Two
-# moves out of the same source table commute (each can only set that table
-# 'empty'), so a source table is shared; a target table and a tab are not.
-KEY_KINDS = {"order_id": ("tab", True), "src": ("table", False), "target": ("table", True)}
 
+# How a command uses what a column names. Uses of one table in the same way
+# commute, unless the way is 'alone'; a tab is always used alone.
+ORDER_MOVE_USES = {"order_id": ("tab", "alone"), "src": ("table", "out"),
+                   "target": ("table", "alone")}
+ITEM_MOVE_USES = {"order_id": ("tab", "alone"), "src": ("table", "out"),
+                  "target": ("table", "in")}
 
-def _ready(pending: DataFrame, keys: list[str]) -> DataFrame:
-    """Pending commands (seq plus key columns) with no earlier pending
-    command on any key they touch, unless both only share that key."""
-    tagged = pending.select("seq", F.explode(F.array(*[
-        F.struct(F.concat(F.lit(KEY_KINDS[k][0] + ":"), F.col(k).cast("string")).alias("key"),
-                 F.lit(KEY_KINDS[k][1]).alias("alone")) for k in keys])).alias("_k"))
-    tagged = tagged.select("seq", "_k.key", "_k.alone").filter(F.col("key").isNotNull())
-    first = tagged.groupBy("key").agg(
+
+def _ready(pending: DataFrame, uses: dict[str, tuple[str, str]]) -> DataFrame:
+    """Pending commands that share no tab or table with an earlier pending
+    one, unless both use it in the same commuting way."""
+    used = pending.select("seq", F.explode(F.array(*[
+        F.struct(F.concat(F.lit(f"{kind}:"), F.col(column).cast("string")).alias("key"),
+                 F.lit(way).alias("way"))
+        for column, (kind, way) in uses.items()])).alias("_u")).select("seq", "_u.key", "_u.way")
+    first = used.groupBy("key").agg(
         F.min("seq").alias("_first"),
-        F.min(F.when(F.col("alone"), F.col("seq"))).alias("_first_alone"))
-    blocked = (tagged.join(first, "key")
-               .filter((F.col("alone") & (F.col("_first") < F.col("seq")))
-                       | (~F.col("alone") & (F.col("_first_alone") < F.col("seq"))))
-               .select("seq"))
-    return pending.join(blocked, "seq", "left_anti")
+        F.min(F.when(F.col("way") != "in", F.col("seq"))).alias("_first_not_in"),
+        F.min(F.when(F.col("way") != "out", F.col("seq"))).alias("_first_not_out"))
+    rival = (F.when(F.col("way") == "in", F.col("_first_not_in"))
+             .when(F.col("way") == "out", F.col("_first_not_out")).otherwise(F.col("_first")))
+    held_back = used.join(first, "key").filter(rival < F.col("seq")).select("seq")
+    return pending.join(held_back, "seq", "left_anti")
 
 
 # --- whole tabs ----------------------------------------------------------------------
 
+ORDER_MOVES = "seq bigint, reason string, order_id bigint, from_table_id bigint, to_table_id bigint"
+
+
 def transfer_orders(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     """Move whole tabs to tables that are 'empty' at that moment: the tab's
     table becomes the target, the target 'occupied' and the former table
     'empty' (a move to its own table leaves it 'empty'). Audit rows keep
     their table."""
     rounds = _Rounds(db.spark, "transfer_orders_rounds")
-    _cut = rounds.cut
     c = (db.commands("move_order") if cmds is None
          else cmds.filter(F.col("command") == "move_order").dropDuplicates(["seq"]))
     c = (c.select("seq", "order_id", F.col("target_table_id").alias("target"))
@@ -88,59 +105,164 @@ def transfer_orders(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     reason = (F.when(F.col("order_id").isNull() | F.col("_o").isNull(), "order")
               .when(F.col("target").isNull() | F.col("_t").isNull(), "target"))
     c = c.withColumn("reason", reason)
-    rejects = [reject_rows(c.filter(F.col("reason").isNotNull()), "move_order", F.col("reason"))]
-    pending = _cut(c.filter(F.col("reason").isNull()).select("seq", "order_id", "target"))
-    tab_table = _cut(db.pos_orders.join(pending.select(F.col("order_id").alias("id")), "id",
-                                        "left_semi").select(F.col("id").alias("order_id"),
-                                                            F.col("table_id").alias("src")))
+    rounds.decide(c.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+    [pending] = rounds.cut(c.filter(F.col("reason").isNull()).select("seq", "order_id", "target"))
+    [places] = rounds.cut(db.pos_orders.join(
+        pending.select(F.col("order_id").alias("id")), "id", "left_semi")
+        .select(F.col("id").alias("order_id"), F.col("table_id").alias("src")))
     involved = (pending.select(F.col("target").alias("id"))
-                .unionByName(tab_table.select(F.col("src").alias("id"))).distinct())
-    status = _cut(db.dining_tables.join(involved, "id", "left_semi").select("id", "status"))
-    moved = []
-    while pending.count() > 0:
-        p = pending.join(tab_table, "order_id")
-        ready = _ready(p, ["order_id", "src", "target"]).join(
+                .unionByName(places.select(F.col("src").alias("id"))).distinct())
+    [status] = rounds.cut(db.dining_tables.join(involved, "id", "left_semi")
+                          .select("id", "status"))
+    while not pending.isEmpty():
+        moves = pending.join(places, "order_id").join(
             status.select(F.col("id").alias("target"), F.col("status").alias("_ts")), "target")
-        ok = ready.filter(F.col("_ts") == "empty")
-        rejects.append(reject_rows(ready.filter(F.col("_ts") != "empty"), "move_order",
-                                   "target not empty"))
-        moved.append(_cut(ok.select("seq", "order_id", F.col("src").alias("from_table_id"),
-                                    F.col("target").alias("to_table_id"))))
-        new_place = ok.select("order_id", F.col("target").alias("_new"))
-        tab_table = _cut(tab_table.join(new_place, "order_id", "left")
-                         .select("order_id", F.coalesce("_new", "src").alias("src")))
-        marks = (ok.select(F.col("target").alias("id"), F.lit(1).alias("_rank"),
-                           F.lit("occupied").alias("_s"))
-                 .unionByName(ok.select(F.col("src").alias("id"), F.lit(2).alias("_rank"),
-                                        F.lit("empty").alias("_s")))
+        # Only a tab that sits on a taken table can free it, by an earlier move.
+        frees = moves.groupBy(F.col("src").alias("target")).agg(F.min("seq").alias("_freed_by"))
+        moves = moves.join(frees, "target", "left").withColumn("reason", F.when(
+            (F.col("_ts") != "empty")
+            & (F.coalesce("_freed_by", F.col("seq")) >= F.col("seq")), "target not empty"))
+        ready = _ready(moves.filter(F.col("reason").isNull()), ORDER_MOVE_USES)
+        done = rounds.decide(
+            moves.filter(F.col("reason").isNotNull())
+            .unionByName(ready.filter(F.col("_ts") == "empty"))
+            .select("seq", "reason", "order_id", F.col("src").alias("from_table_id"),
+                    F.col("target").alias("to_table_id")))
+        moved = done.filter(F.col("reason").isNull())
+        marks = (moved.select(F.col("to_table_id").alias("id"), F.lit(1).alias("_rank"),
+                              F.lit("occupied").alias("_s"))
+                 .unionByName(moved.select(F.col("from_table_id").alias("id"),
+                                           F.lit(2).alias("_rank"), F.lit("empty").alias("_s")))
                  .groupBy("id").agg(F.max_by("_s", "_rank").alias("_s")))
-        status = _cut(status.join(marks, "id", "left")
-                      .select("id", F.coalesce("_s", "status").alias("status")))
-        pending = _cut(pending.join(ready.select("seq"), "seq", "left_anti"))
-    output = union_all(moved) if moved else db.spark.createDataFrame(
-        [], "seq bigint, order_id bigint, from_table_id bigint, to_table_id bigint")
-    orders = _cols(db.pos_orders.join(tab_table.select(F.col("order_id").alias("id"),
-                                                       F.col("src").alias("_t")), "id", "left")
+        places, status, pending = rounds.cut(
+            places.join(moved.select("order_id", "to_table_id"), "order_id", "left")
+            .select("order_id", F.coalesce("to_table_id", "src").alias("src")),
+            status.join(marks, "id", "left").select("id", F.coalesce("_s", "status")
+                                                    .alias("status")),
+            pending.join(done.select("seq"), "seq", "left_anti"))
+    decided = rounds.verdicts(ORDER_MOVES)
+    orders = typed(db.pos_orders.join(places.select(F.col("order_id").alias("id"),
+                                                    F.col("src").alias("_t")), "id", "left")
                    .withColumn("table_id", F.coalesce("_t", "table_id")), POS_ORDERS)
-    tables = (db.dining_tables.join(status.select("id", F.col("status").alias("_s")), "id", "left")
-              .select("id", "table_name", F.coalesce("_s", "status").alias("status")))
-    return JobResult(output, union_all(rejects), {"pos_orders": orders, "dining_tables": tables})
+    return JobResult(decided.filter(F.col("reason").isNull()).drop("reason"),
+                     reject_rows(decided.filter(F.col("reason").isNotNull()), "move_order",
+                                 F.col("reason")),
+                     {"pos_orders": orders, "dining_tables": _with_status(db, status)})
+
+
+def _with_status(db: Snapshot, status: DataFrame) -> DataFrame:
+    return (db.dining_tables.join(status.select("id", F.col("status").alias("_s")), "id", "left")
+            .select("id", "table_name", F.coalesce("_s", "status").alias("status")))
 
 
 # --- items ---------------------------------------------------------------------------
 
+ITEM_MOVES = ("seq bigint, reason string, source_order_id bigint, target_order_id bigint, "
+              "units_moved bigint, value_moved decimal(31,2)")
+
+
+def _decide_item_moves(pending: DataFrame, tabs: DataFrame, lines: DataFrame,
+                       tab_base: int) -> DataFrame:
+    """The item moves that a round decides: each with a reason if rejected,
+    else with its target tab, the lines it takes from and what that leaves."""
+    pending = pending.join(tabs.select(F.col("id").alias("order_id"),
+                                       F.col("status").alias("_source")), "order_id")
+    ready = _ready(pending.filter(F.col("_source") == "open"), ITEM_MOVE_USES)
+    source_lines = lines.join(ready.select("order_id"), "order_id", "left_semi")
+    taken = (ready.select("seq", "order_id", F.posexplode("items").alias("pos", "e"))
+             .filter(F.col("e.id").isNotNull())
+             .groupBy("seq", "order_id", F.col("e.id").alias("line_id"))
+             .agg(F.sum(F.coalesce(F.col("e.paid_qty"), F.lit(0))).alias("units"),
+                  F.min("pos").alias("pos"))
+             .join(source_lines.select(F.col("id").alias("line_id"), "order_id", "product_id",
+                                       "price_at_time", "quantity"), ["line_id", "order_id"])
+             .groupBy("seq").agg(
+                 F.max(F.col("units") > F.col("quantity")).alias("_too_many"),
+                 F.sum("units").alias("units_moved"),
+                 F.sum(F.col("units") * F.col("price_at_time")).alias("value_moved"),
+                 F.collect_list(F.when(F.col("units") != 0, F.struct(
+                     "line_id", "pos", "product_id", "price_at_time", "units"))).alias("taken")))
+    held = source_lines.groupBy("order_id").agg(F.sum("quantity").alias("_held"))
+    open_tabs = (tabs.filter(F.col("status") == "open").groupBy(F.col("table_id").alias("target"))
+                 .agg(F.max("id").alias("_existing")))
+    decided = (pending.filter(F.col("_source") != "open").unionByName(ready)
+               .join(taken, "seq", "left").join(held, "order_id", "left")
+               .join(open_tabs, "target", "left")
+               .withColumn("reason", F.when(F.col("_source") != "open", "source not open")
+                           .when(F.col("_too_many"), "quantity")))
+    opener = F.min(F.when(F.col("reason").isNull(), F.col("seq"))).over(
+        Window.partitionBy("target"))
+    units = F.coalesce("units_moved", F.lit(0)).cast("bigint")
+    return (decided.withColumn("_opener", opener).select(
+        "seq", "reason", "ts", "user_id", "src", "target", "taken",
+        F.col("order_id").alias("source_order_id"),
+        F.coalesce("_existing", F.lit(tab_base + 1) + F.col("_opener")).cast("bigint")
+        .alias("target_order_id"),
+        (F.col("_existing").isNull() & (F.col("seq") == F.col("_opener"))).alias("opens"),
+        units.alias("units_moved"),
+        F.coalesce("value_moved", F.lit(0)).cast("decimal(31,2)").alias("value_moved"),
+        (F.coalesce("_held", F.lit(0)) - units <= 0).alias("empties")))
+
+
+def _lines_after(lines: DataFrame, moved: DataFrame, line_base: int, stride: int) -> DataFrame:
+    """Units leave their lines, which go at zero, and join the target tab's
+    line of the same product and price (lowest id), or a new one."""
+    taken = moved.select("seq", "ts", "target_order_id", F.explode("taken").alias("_l")) \
+        .select("seq", "ts", "target_order_id", "_l.*")
+    losses = taken.groupBy(F.col("line_id").alias("id")).agg(F.sum("units").alias("_loss"))
+    like = ["target_order_id", "product_id", "price_at_time"]
+    into = lines.withColumnRenamed("order_id", "target_order_id").groupBy(*like).agg(
+        F.min("id").alias("_into"))
+    at = F.struct("seq", "pos")
+    joined = (taken.groupBy(*like).agg(F.sum("units").alias("units"), F.min(at).alias("_at"),
+                                       F.min_by("ts", at).alias("created_at"))
+              .join(into, like, "left"))
+    new_lines = joined.filter(F.col("_into").isNull()).select(
+        (F.lit(line_base + 1) + F.col("_at.seq") * stride + F.col("_at.pos")).alias("id"),
+        F.col("target_order_id").alias("order_id"), "product_id",
+        F.col("units").alias("quantity"), F.lit(0).alias("paid_quantity"), "price_at_time",
+        F.lit(None).alias("note"), F.lit(None).alias("added_by"), "created_at")
+    gains = joined.filter(F.col("_into").isNotNull()).select(
+        F.col("_into").alias("id"), F.col("units").alias("_gain"))
+    kept = (lines.join(gains, "id", "left").join(losses, "id", "left")
+            .withColumn("quantity", F.col("quantity") + F.coalesce("_gain", F.lit(0))
+                        - F.coalesce("_loss", F.lit(0)))
+            .filter(F.col("_loss").isNull() | (F.col("quantity") != 0)))
+    return typed(kept, ORDER_ITEMS).unionByName(typed(new_lines, ORDER_ITEMS))
+
+
+def _tabs_after(tabs: DataFrame, moved: DataFrame) -> DataFrame:
+    """Totals change by the value moved; a source left without units closes."""
+    opened = moved.filter("opens").select(
+        F.col("target_order_id").alias("id"), F.col("target").alias("table_id"), "user_id",
+        F.lit(None).alias("customer_id"), F.lit(0).alias("total_price"),
+        F.lit(0).alias("discount"), F.lit(0).alias("paid_amount"), F.lit("open").alias("status"),
+        F.col("ts").alias("created_at"), F.lit(None).alias("closed_at"))
+    change = (moved.select(F.col("source_order_id").alias("id"),
+                           (-F.col("value_moved")).alias("_v"),
+                           F.when(F.col("empties"), F.col("ts")).alias("_closed"))
+              .unionByName(moved.select(F.col("target_order_id").alias("id"),
+                                        F.col("value_moved").alias("_v"),
+                                        F.lit(None).cast("timestamp_ntz").alias("_closed")))
+              .groupBy("id").agg(F.sum("_v").alias("_v"), F.max("_closed").alias("_closed")))
+    return typed(tabs.unionByName(typed(opened, POS_ORDERS)).join(change, "id", "left")
+                 .withColumn("total_price", F.col("total_price") + F.coalesce("_v", F.lit(0)))
+                 .withColumn("status", F.when(F.col("_closed").isNotNull(), "paid")
+                             .otherwise(F.col("status")))
+                 .withColumn("closed_at", F.coalesce("_closed", "closed_at")), POS_ORDERS)
+
+
 def transfer_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     """Move chosen units of lines from an open tab to the open tab (highest
     id) of another table, opening one for the acting user if there is none.
     Entries naming lines not on the source tab are skipped and a line listed
-    twice moves the sum; a sum above the line's quantity rejects the command.
-    Moved units join the target's line with the same product and price
-    (lowest id) or a new line without note, adder or paid units. Both totals
-    are recomputed; an emptied source becomes 'paid' with total 0 and frees
-    its table. Nothing is logged."""
-    spark = db.spark
-    rounds = _Rounds(spark, "transfer_items_rounds")
-    _cut = rounds.cut
+    twice moves the sum; a sum above the line's quantity rejects the command,
+    a sum of 0 moves nothing and a negative one moves units back. Moved units
+    join the target's line with the same product and price (lowest id) or a
+    new line without note, adder or paid units. Both totals change by the
+    value moved; a source left without units becomes 'paid' and frees its
+    table. Nothing is logged."""
+    rounds = _Rounds(db.spark, "transfer_items_rounds")
     c = (db.commands("move_items") if cmds is None
          else cmds.filter(F.col("command") == "move_items").dropDuplicates(["seq"]))
     c = (c.select("seq", "ts", "user_id", "order_id", F.col("target_table_id").alias("target"),
@@ -152,129 +274,45 @@ def transfer_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
               .when(F.col("target").isNull() | F.col("_t").isNull(), "target")
               .when(F.col("target") == F.col("src"), "target"))
     c = c.withColumn("reason", reason)
-    rejects = [reject_rows(c.filter(F.col("reason").isNotNull()), "move_items", F.col("reason"))]
-    pending = _cut(c.filter(F.col("reason").isNull())
-                   .select("seq", "ts", "user_id", "order_id", "src", "target", "items"))
+    rounds.decide(c.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+    [pending] = rounds.cut(c.filter(F.col("reason").isNull()).select(
+        "seq", "ts", "user_id", "order_id", "src", "target", "items"))
     tab_base, line_base = max_id(db.pos_orders), max_id(db.order_items)
-    stride = int(c.agg(F.max(F.size(F.coalesce("items", F.array())))).first()[0] or 0) + 1
-
-    involved_tables = (pending.select(F.col("src").alias("table_id"))
-                       .unionByName(pending.select(F.col("target").alias("table_id"))).distinct())
-    tabs = _cut(db.pos_orders.join(
-        pending.select(F.col("order_id").alias("id")), "id", "left_semi").unionByName(
-        db.pos_orders.filter(F.col("status") == "open").join(involved_tables, "table_id",
-                                                             "left_semi")).distinct())
-    lines = _cut(db.order_items.join(tabs.select(F.col("id").alias("order_id")), "order_id",
-                                     "left_semi"))
-    status = _cut(db.dining_tables.join(involved_tables.select(F.col("table_id").alias("id")),
-                                        "id", "left_semi").select("id", "status"))
-    results = []
-    while pending.count() > 0:
-        ready = _ready(pending, ["order_id", "src", "target"])
-        ready = ready.join(tabs.select(F.col("id").alias("order_id"),
-                                       F.col("status").alias("_src_status")), "order_id")
-        not_open = ready.filter(F.col("_src_status") != "open")
-        live = ready.filter(F.col("_src_status") == "open")
-        asked = (live.select("seq", "order_id", F.posexplode("items").alias("pos", "e"))
-                 .filter(F.col("e.id").isNotNull())
-                 .groupBy("seq", "order_id", F.col("e.id").alias("line_id"))
-                 .agg(F.sum(F.coalesce(F.col("e.paid_qty"), F.lit(0))).alias("_q"),
-                      F.min("pos").alias("_pos")))
-        on_source = asked.join(lines.select(F.col("id").alias("line_id"), "order_id",
-                                            "product_id", "price_at_time",
-                                            F.col("quantity").alias("_have")),
-                               ["line_id", "order_id"])
-        too_many = on_source.filter(F.col("_q") > F.col("_have")).select("seq").distinct()
-        rejects.append(reject_rows(not_open, "move_items", "source not open"))
-        rejects.append(reject_rows(too_many, "move_items", "quantity"))
-        go = live.join(too_many, "seq", "left_anti")
-        moves = on_source.join(go.select("seq"), "seq", "left_semi").filter(F.col("_q") > 0)
-
-        # target tab: highest open tab on the target table, else a new one
-        open_on = (tabs.filter(F.col("status") == "open").groupBy(F.col("table_id")
-                                                                  .alias("target"))
-                   .agg(F.max("id").alias("_existing")))
-        go = (go.join(open_on, "target", "left")
-              .withColumn("target_order", F.coalesce("_existing",
-                                                     (F.lit(tab_base + 1) + F.col("seq"))
-                                                     .cast("bigint"))))
-        opened = go.filter(F.col("_existing").isNull()).select(
-            F.col("target_order").alias("id"), F.col("target").alias("table_id"), "user_id",
-            F.lit(None).cast("bigint").alias("customer_id"),
-            F.lit(0).cast(MONEY).alias("total_price"), F.lit(0).cast(MONEY).alias("discount"),
-            F.lit(0).cast(MONEY).alias("paid_amount"), F.lit("open").alias("status"),
-            F.col("ts").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("closed_at"))
-
-        # merge moved units into the target tab, by (product, price)
-        groups = (moves.join(go.select("seq", "target_order", "ts"), "seq")
-                  .groupBy("seq", "target_order", "product_id", "price_at_time")
-                  .agg(F.sum("_q").alias("_q"), F.min("_pos").alias("_pos"),
-                       F.first("ts").alias("ts")))
-        same = (lines.groupBy(F.col("order_id").alias("target_order"), "product_id",
-                              "price_at_time").agg(F.min("id").alias("_into")))
-        groups = groups.join(same, ["target_order", "product_id", "price_at_time"], "left")
-        new_lines = groups.filter(F.col("_into").isNull()).select(
-            (F.lit(line_base + 1) + F.col("seq") * stride + F.col("_pos")).cast("bigint")
-            .alias("id"), F.col("target_order").alias("order_id"), "product_id",
-            F.col("_q").cast("int").alias("quantity"), F.lit(0).alias("paid_quantity"),
-            "price_at_time", F.lit(None).cast("string").alias("note"),
-            F.lit(None).cast("bigint").alias("added_by"), F.col("ts").alias("created_at"))
-        gains = groups.filter(F.col("_into").isNotNull()).select(
-            F.col("_into").alias("id"), F.col("_q").alias("_gain"))
-        losses = moves.groupBy(F.col("line_id").alias("id")).agg(F.sum("_q").alias("_loss"))
-        lines = (lines.join(gains, "id", "left").join(losses, "id", "left")
-                 .withColumn("quantity", (F.col("quantity") + F.coalesce("_gain", F.lit(0))
-                                          - F.coalesce("_loss", F.lit(0))).cast("int"))
-                 .filter(F.col("_loss").isNull() | (F.col("quantity") > 0)))
-        lines = _cut(_cols(lines, ORDER_ITEMS).unionByName(_cols(new_lines, ORDER_ITEMS)))
-
-        # totals, emptied sources, table states
-        tabs = tabs.unionByName(_cols(opened, POS_ORDERS))
-        touched = (go.select(F.col("order_id").alias("id"), "ts", F.lit(True).alias("_src"))
-                   .unionByName(go.select(F.col("target_order").alias("id"), "ts",
-                                          F.lit(False).alias("_src"))))
-        sums = lines.groupBy(F.col("order_id").alias("id")).agg(
-            F.sum(F.col("quantity") * F.col("price_at_time")).alias("_t"),
-            F.count(F.lit(1)).alias("_n"))
-        upd = touched.join(sums, "id", "left")
-        emptied = F.col("_src") & F.coalesce(F.col("_n"), F.lit(0)).__eq__(0)
-        tabs = (tabs.join(upd, "id", "left")
-                .withColumn("_touched", F.col("ts").isNotNull())
-                .withColumn("total_price", F.when(F.col("_touched"),
-                                                  F.coalesce("_t", F.lit(0)).cast(MONEY))
-                            .otherwise(F.col("total_price")))
-                .withColumn("_emptied", F.col("_touched") & F.coalesce(emptied, F.lit(False)))
-                .withColumn("status", F.when(F.col("_emptied"), "paid").otherwise(F.col("status")))
-                .withColumn("closed_at", F.when(F.col("_emptied"), F.col("ts"))
-                            .otherwise(F.col("closed_at"))))
-        freed = tabs.filter(F.col("_emptied")).select(F.col("table_id").alias("id"),
-                                                       F.lit("empty").alias("_s"))
-        tabs = _cut(_cols(tabs, POS_ORDERS))
-        occupied = opened.select(F.col("table_id").alias("id"), F.lit("occupied").alias("_s"))
-        marks = freed.unionByName(occupied).groupBy("id").agg(F.min("_s").alias("_s"))
-        status = _cut(status.join(marks, "id", "left")
-                      .select("id", F.coalesce("_s", "status").alias("status")))
-
-        moved = moves.groupBy("seq").agg(
-            F.sum("_q").cast("bigint").alias("units_moved"),
-            F.sum(F.col("_q") * F.col("price_at_time")).cast("decimal(31,2)")
-            .alias("value_moved"))
-        results.append(_cut(go.join(moved, "seq", "left").select(
-            "seq", F.col("order_id").alias("source_order_id"),
-            F.col("target_order").alias("target_order_id"),
-            F.coalesce("units_moved", F.lit(0)).cast("bigint").alias("units_moved"),
-            F.coalesce("value_moved", F.lit(0)).cast("decimal(31,2)").alias("value_moved"))))
-        pending = _cut(pending.join(ready.select("seq"), "seq", "left_anti"))
-
-    output = union_all(results) if results else spark.createDataFrame(
-        [], "seq bigint, source_order_id bigint, target_order_id bigint, units_moved bigint, "
-            "value_moved decimal(31,2)")
+    stride = int(pending.agg(F.max(F.size("items"))).first()[0] or 0) + 1
+
+    involved = (pending.select(F.col("src").alias("table_id"))
+                .unionByName(pending.select(F.col("target").alias("table_id"))).distinct())
+    named = pending.select(F.col("order_id").alias("id"), F.lit(True).alias("_named")).distinct()
+    [tabs] = rounds.cut(typed(
+        db.pos_orders.join(named, "id", "left").join(
+            involved.withColumn("_near", F.lit(True)), "table_id", "left")
+        .filter("_named OR (_near AND status = 'open')"), POS_ORDERS))
+    lines, status = rounds.cut(
+        typed(db.order_items.join(tabs.select(F.col("id").alias("order_id")), "order_id",
+                                  "left_semi"), ORDER_ITEMS),
+        db.dining_tables.join(involved.select(F.col("table_id").alias("id")), "id", "left_semi")
+        .select("id", "status"))
+    while not pending.isEmpty():
+        done = rounds.decide(_decide_item_moves(pending, tabs, lines, tab_base))
+        moved = done.filter(F.col("reason").isNull())
+        marks = (moved.filter("opens").select(F.col("target").alias("id"),
+                                              F.lit("occupied").alias("_s"))
+                 .unionByName(moved.filter("empties").select(F.col("src").alias("id"),
+                                                             F.lit("empty").alias("_s")))
+                 .distinct())
+        lines, tabs, status, pending = rounds.cut(
+            _lines_after(lines, moved, line_base, stride), _tabs_after(tabs, moved),
+            status.join(marks, "id", "left").select("id", F.coalesce("_s", "status")
+                                                    .alias("status")),
+            pending.join(done.select("seq"), "seq", "left_anti"))
+
+    decided = rounds.verdicts(ITEM_MOVES)
     tab_ids = tabs.select("id")
     orders = db.pos_orders.join(tab_ids, "id", "left_anti").unionByName(tabs)
     items = (db.order_items.join(tab_ids.select(F.col("id").alias("order_id")), "order_id",
                                  "left_anti").unionByName(lines))
-    tables = (db.dining_tables.join(status.select("id", F.col("status").alias("_s")), "id", "left")
-              .select("id", "table_name", F.coalesce("_s", "status").alias("status")))
-    all_rejects = union_all(rejects) if rejects else empty_rejects(spark)
-    return JobResult(output, all_rejects, {"pos_orders": orders, "order_items": items,
-                                           "dining_tables": tables})
+    return JobResult(decided.filter(F.col("reason").isNull()).drop("reason"),
+                     reject_rows(decided.filter(F.col("reason").isNotNull()), "move_items",
+                                 F.col("reason")),
+                     {"pos_orders": orders, "order_items": items,
+                      "dining_tables": _with_status(db, status)})

@@ -135,7 +135,7 @@ def random_commands(seed: int, snap: dict, n: int = 80, kinds=None) -> list[dict
                      target_table_id=rnd.choice([1, 2, 3, 4, 6, 42, None]))
         elif kind == "move_items":
             src = rnd.choice(snap["order_items"])
-            entries = [{"id": src["id"], "paid_qty": rnd.choice([1, 1, 2, 9])}]
+            entries = [{"id": src["id"], "paid_qty": rnd.choice([1, 1, 2, 9, 0, -1])}]
             if rnd.random() < 0.4:
                 entries.append({"id": src["id"], "paid_qty": 1})
             if rnd.random() < 0.3:

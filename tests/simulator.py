@@ -297,7 +297,7 @@ class Till:
             self.tables[t]["status"] = "occupied"
         units, value = 0, Decimal(0)
         for lid, (q, pos) in sorted(asked.items(), key=lambda kv: kv[1][1]):
-            if q <= 0:
+            if q == 0:
                 continue
             src = mine[lid]
             same = [i["id"] for i in self.lines_of(tgt)
@@ -316,12 +316,11 @@ class Till:
                 del self.items[lid]
             units += q
             value += q * src["price_at_time"]
-        self.orders[tgt]["total_price"] = self.total_of(tgt)
-        if not self.lines_of(oid):
-            o["status"], o["closed_at"], o["total_price"] = "paid", c["ts"], Decimal("0.00")
+        self.orders[tgt]["total_price"] += value
+        o["total_price"] -= value
+        if sum(i["quantity"] for i in self.lines_of(oid)) <= 0:
+            o["status"], o["closed_at"] = "paid", c["ts"]
             self.tables[o["table_id"]]["status"] = "empty"
-        else:
-            o["total_price"] = self.total_of(oid)
         self.out.append({"seq": c["seq"], "source_order_id": oid, "target_order_id": tgt,
                          "units_moved": units, "value_moved": value})
 

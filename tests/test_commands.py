@@ -168,6 +168,25 @@ def test_transfer_items(spark, seed):
     assert rejects_of(r) == sim.rejects
 
 
+def test_many_item_moves_to_one_table(spark):
+    """Moves from different tabs into one table's tab apply together."""
+    snap = random_snapshot(5)
+    for o in snap["pos_orders"]:
+        o["status"], o["closed_at"], o["table_id"] = "open", None, 1 + o["id"] % 3
+    cmds = random_commands(5, snap, n=40, kinds=["move_items"])
+    for c in cmds:
+        c["target_table_id"] = 6
+    db = to_snapshot(spark, snap, cmds)
+    r = transfers.transfer_items(db)
+    sim = Till(snap).run(cmds, {"move_items"})
+    cols = ["seq", "source_order_id", "target_order_id", "units_moved", "value_moved"]
+    assert len(sim.out) > 10
+    assert rows(r.output, cols) == dict_rows(sim.out, cols)
+    assert rows(r.tables["pos_orders"], ORDER_COLS) == dict_rows(sim.orders.values(), ORDER_COLS)
+    assert rows(r.tables["order_items"], ITEM_COLS) == dict_rows(sim.items.values(), ITEM_COLS)
+    assert rejects_of(r) == sim.rejects
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_set_table_status_and_products(spark, seed):
     snap, cmds, db = setup(spark, seed)
