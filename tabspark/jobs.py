@@ -233,6 +233,10 @@ def parse_discount(spark: SparkSession, folder: str) -> DataFrame:
     return views.parsed_discounts(_db(spark, folder))
 
 
+def parse_amount(spark: SparkSession, folder: str) -> DataFrame:
+    return views.parsed_amounts(_db(spark, folder))
+
+
 # --- sources and quality --------------------------------------------------------
 
 
@@ -427,6 +431,5 @@ def stream_idle_alerts(spark: SparkSession, folder: str, as_of=None) -> DataFram
     db = _db(spark, folder)
     now = as_of if as_of is not None else floor.latest_line_time(db)
     work = new_output_dir(spark, "stream_idle_alerts")
-    for q in streams.idle_alert_stream(spark, folder, work, now):
-        q.awaitTermination()
-    return streams.read_idle_alerts(spark, work)
+    streams.idle_clock_stream(spark, folder, work).awaitTermination()
+    return streams.read_idle_alerts(spark, work, now)

@@ -91,6 +91,12 @@ def parsed_discounts(db: Snapshot) -> DataFrame:
                                           fn.parse_discount("discount").alias("value"))
 
 
+def parsed_amounts(db: Snapshot) -> DataFrame:
+    """The discount texts read as the payment box reads an amount."""
+    return db.commands("discount").select("seq", F.col("discount").alias("raw"),
+                                          fn.parse_amount("discount").alias("value"))
+
+
 # --- reference SQL (DuckDB dialect), used by the tests ---------------------------
 
 _WS_RE2 = r"[\t\n\v\f\r\x{85}\pZ]"
@@ -175,3 +181,13 @@ SELECT seq, raw,
          AS value
 FROM n
 """
+
+PARSED_AMOUNTS_SQL = r"""
+WITH c AS (SELECT DISTINCT seq, discount FROM pos_commands WHERE command = 'discount')
+SELECT seq, discount AS raw,
+       TRY_CAST(round(TRY_CAST(regexp_extract(
+           regexp_replace(replace(discount, ',', '.'), '[^0-9.]', '', 'g'),
+           '^([0-9]+(?:\.[0-9]{0,3})?|\.[0-9]{1,3})', 1) AS DECIMAL(38,10)), 2)
+           AS DECIMAL(10,2)) AS value
+FROM c
+"""

@@ -3,13 +3,15 @@ and deletes that follow the schema's cascades."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabspark.functions import name_key
 from tabspark.plans.base import (
-    JobResult, flagged, materialize, max_id, reject_rows, typed, union_all,
+    JobResult, flagged, materialize, max_id, new_id, reject_rows, typed, union_all,
 )
 from tabspark.schemas import (
     CATEGORIES, CUSTOMERS, DINING_TABLES, MONEY, PRODUCTS, SNAPSHOT_SCHEMAS, TABLE_STATES, USERS,
@@ -77,7 +79,8 @@ UNIQUE_NAME = {"users": "username", "dining_tables": "table_name"}
 
 
 def _blank(c: F.Column) -> F.Column:
-    return c.isNull() | (F.trim(c.cast("string")) == "")
+    """NULL, or nothing but white space of any kind."""
+    return c.isNull() | ~c.cast("string").rlike(r"[^\s\x{85}\p{Z}]")
 
 
 def append_dimension(db: Snapshot, candidates: DataFrame, created_at) -> JobResult:
@@ -85,9 +88,8 @@ def append_dimension(db: Snapshot, candidates: DataFrame, created_at) -> JobResu
     and customers, in candidate_no order per table. Rejected: a required field
     NULL or blank, an unknown category, or a username / table name equal
     (ignoring case, accents and trailing spaces) to an existing one or to an
-    earlier accepted candidate. Accepted rows get ids above the table's
-    largest, in candidate order."""
-    import datetime as dt
+    earlier accepted candidate. Accepted rows get the table's largest id + 1 +
+    candidate_no, so ids keep the candidates' order and may have gaps."""
     if isinstance(created_at, str):
         created_at = dt.datetime.fromisoformat(created_at)
     ts = F.lit(created_at).cast("timestamp_ntz")
@@ -122,25 +124,23 @@ def append_dimension(db: Snapshot, candidates: DataFrame, created_at) -> JobResu
         parts.append(c.filter(F.col("reason").isNotNull()).select(
             F.col("candidate_no").alias("seq"), F.lit(target).alias("command"), "reason"))
         ok = c.filter(F.col("reason").isNull())
-        base = max_id(db[target])
-        new_id = (F.lit(base) + F.row_number().over(
-            Window.partitionBy("target_table").orderBy("candidate_no"))).cast("bigint")
+        row_id = new_id(max_id(db[target]), "candidate_no")
         if target == "users":
-            rows = ok.select(new_id.alias("id"), "username",
+            rows = ok.select(row_id.alias("id"), "username",
                              F.coalesce(F.nullif(F.trim("role"), F.lit("")),
                                         F.lit("staff")).alias("role"), ts.alias("created_at"))
             schema = USERS
         elif target == "dining_tables":
-            rows = ok.select(new_id.alias("id"), "table_name", F.lit("empty").alias("status"))
+            rows = ok.select(row_id.alias("id"), "table_name", F.lit("empty").alias("status"))
             schema = DINING_TABLES
         elif target == "categories":
-            rows = ok.select(new_id.alias("id"), "category_name")
+            rows = ok.select(row_id.alias("id"), "category_name")
             schema = CATEGORIES
         elif target == "products":
-            rows = ok.select(new_id.alias("id"), "category_id", "product_name", "price")
+            rows = ok.select(row_id.alias("id"), "category_id", "product_name", "price")
             schema = PRODUCTS
         else:
-            rows = ok.select(new_id.alias("id"), "name", "phone",
+            rows = ok.select(row_id.alias("id"), "name", "phone",
                              F.lit(0).cast(MONEY).alias("balance"), ts.alias("created_at"))
             schema = CUSTOMERS
         tables[target] = db[target].unionByName(typed(rows, schema))
@@ -251,9 +251,11 @@ def delete_customers(db: Snapshot, ids: DataFrame) -> JobResult:
     marker = gone.withColumn("_g", F.lit(True))
 
     def detach(df: DataFrame) -> DataFrame:
-        return (df.join(marker, "customer_id", "left")
-                .withColumn("customer_id", F.when(F.col("_g").isNull(), F.col("customer_id")))
-                .select(*df.columns))
+        """Most rows name no customer; they bypass the join."""
+        named = df.filter(F.col("customer_id").isNotNull()).join(marker, "customer_id", "left")
+        return df.filter(F.col("customer_id").isNull()).unionByName(
+            named.withColumn("customer_id", F.when(F.col("_g").isNull(), F.col("customer_id")))
+            .select(*df.columns))
 
     tables = {
         "customers": db.customers.join(gone.select(F.col("customer_id").alias("id")), "id",

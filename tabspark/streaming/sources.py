@@ -35,9 +35,9 @@ def read_stream(spark: SparkSession, folder: str, name: str,
 class VersionedTable:
     """A result table updated by micro-batches: each batch writes the rows of
     the keys it touched, recomputed from everything stored so far, into a new
-    partition stamped with an increasing version, and the current table keeps,
-    per key, the row of the latest version. A batch replayed after a failure
-    just writes a newer, equal version, so a restart never loses or repeats."""
+    partition stamped with the batch's number, and the current table keeps,
+    per key, the row of the latest batch. A batch replayed after a failure
+    replaces its own partition, so a restart never loses or repeats."""
 
     BATCH = "version"
 

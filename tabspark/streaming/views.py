@@ -8,22 +8,20 @@ holds the ids seen, spread over the shuffle partitions). Aggregates are kept
 as Spark streaming state and written in full at each trigger, which is small:
 one row per day and method, or per customer.
 
-Tabs and idle clocks depend on the order of commands and lines, so those
-views store the new rows and recompute only the keys a micro-batch touched,
-with the same batch code as the reports.
+A tab's state depends on the order of its commands, so that view stores the
+commands and replays only the tabs a micro-batch touched, with the batch code.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from tabspark.schemas import ALL_SCHEMAS
+from tabspark.sources.sinks import path_exists
 from tabspark.sources.snapshot import load_snapshot
 from tabspark.streaming.sources import VersionedTable, read_stream
 
@@ -81,19 +79,33 @@ def ingest_stream(spark: SparkSession, source: str, table: str, sink: str, check
     return _start(stream, checkpoint, available_now, processing_time)
 
 
-# --- keyed recomputation ---------------------------------------------------------
+# --- tab state from commands ------------------------------------------------------
 
-def _append_new(batch: DataFrame, store: str, key: str, spark: SparkSession) -> DataFrame:
-    """Rows of the batch whose key the store has not seen; appended to it."""
-    fresh = batch.dropDuplicates([key])
-    try:
-        seen = spark.read.parquet(store).select(key)
-        fresh = fresh.join(seen, key, "left_anti")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-    fresh.write.mode("append").parquet(store)
-    return fresh
+STORE_BUCKETS = 256
+
+
+def _append_new(batch: DataFrame, store: str) -> DataFrame:
+    """Add the batch's unseen commands to the store and return the stored
+    commands of the tabs it names. Commands lie in buckets by a hash of their
+    tab, and only the buckets that the batch touches are read."""
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(["seq"]).withColumn(
+        "bucket", F.pmod(F.xxhash64("order_id"), F.lit(STORE_BUCKETS)).cast("int"))
+    buckets = [r.bucket for r in batch.select("bucket").distinct().collect()]
+    schema = batch.schema
+
+    def stored() -> DataFrame:
+        return spark.read.schema(schema).parquet(store).filter(F.col("bucket").isin(buckets))
+
+    if path_exists(spark, store):
+        fresh = batch.join(stored().select("bucket", "seq"), ["bucket", "seq"], "left_anti")
+    else:
+        fresh = batch
+    (fresh.select(*schema.names).repartition("bucket")
+     .write.mode("append").partitionBy("bucket").parquet(store))
+    touched = batch.select(F.col("order_id").alias("_tab")).distinct()
+    return stored().join(touched, F.col("order_id").eqNullSafe(F.col("_tab")),
+                         "left_semi").drop("bucket")
 
 
 def order_state_stream(spark: SparkSession, snapshot: str, source: str, work: str,
@@ -102,25 +114,21 @@ def order_state_stream(spark: SparkSession, snapshot: str, source: str, work: st
     """Live tab state from the command stream, equal to replay_orders over
     the commands seen so far. Each micro-batch stores its unseen seq values,
     then replays the tabs it touched from the snapshot with all their stored
-    commands, in seq order, and records their new state and rejects."""
+    commands, in seq order. The tabs' new states and rejects replace their
+    former ones, so a late command can turn a reject into an acceptance."""
     from tabspark.plans.replay import REPLAY_KINDS, replay_orders
 
-    store = f"{work}/commands"
     result = VersionedTable(f"{work}/state", ["order_id"])
-    rejects = VersionedTable(f"{work}/rejects", ["seq"])
-    schema = ALL_SCHEMAS["pos_commands"]
+    rejects = VersionedTable(f"{work}/rejects", ["order_id"])
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        _append_new(batch.filter(F.col("command").isin(*REPLAY_KINDS)), store, "seq", spark_)
-        stored = spark_.read.schema(schema).parquet(store)
-        touched = batch.filter(F.col("command").isin(*REPLAY_KINDS)) \
-            .select("order_id").distinct()
-        cmds = stored.join(touched, "order_id", "left_semi")
-        states, rej = replay_orders(load_snapshot(spark_, snapshot), cmds)
-        version = time.time_ns()
-        result.write(states, version)
-        rejects.write(rej, version)
+        cmds = _append_new(batch.filter(F.col("command").isin(*REPLAY_KINDS)),
+                           f"{work}/commands")
+        states, refused = replay_orders(load_snapshot(batch.sparkSession, snapshot), cmds)
+        result.write(states, batch_id)
+        rejects.write(cmds.select("order_id", "seq").join(
+            refused.select("seq", F.struct("seq", "command", "reason").alias("_r")), "seq", "left")
+            .groupBy("order_id").agg(F.collect_list("_r").alias("rejects")), batch_id)
 
     stream = read_stream(spark, source, "pos_commands").writeStream.foreachBatch(batch_fn)
     return _start(stream, f"{work}/checkpoint", available_now, processing_time)
@@ -130,84 +138,73 @@ def read_order_state(spark: SparkSession, work: str) -> DataFrame:
     return VersionedTable(f"{work}/state", ["order_id"]).read(spark)
 
 
+def read_order_rejects(spark: SparkSession, work: str) -> DataFrame:
+    """seq, command and reason of every command rejected as things stand."""
+    return (VersionedTable(f"{work}/rejects", ["order_id"]).read(spark)
+            .select(F.inline("rejects")))
+
+
 # --- idle alerts ------------------------------------------------------------------
 
 IDLE_LEVELS = (("yellow", 30), ("red", 60))
 
 
-def idle_alerts(lines: DataFrame, tabs: DataFrame, as_of) -> DataFrame:
-    """Due idle alerts. Each distinct line time of a tab starts a clock; the
-    tab's next line time, else its closing time, else as_of stops it. A
-    'yellow' alert is due 30 minutes after the start and a 'red' one after 60,
-    each only while the clock still runs (stop strictly later)."""
+def _due_alerts(clocks: DataFrame, as_of) -> DataFrame:
+    """A 'yellow' alert is due 30 minutes after a clock's start and a 'red'
+    one after 60, if the clock stops strictly later. A clock that still runs
+    (stop NULL) raises those due up to and including ``as_of``."""
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    now = F.lit(as_of).cast("timestamp_ntz")
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), (
+        F.col("start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("alert_at"))
+        for level, minutes in IDLE_LEVELS])
+    return (clocks.select("order_id", "table_id", "stop", F.inline(levels))
+            .filter((F.col("stop") > F.col("alert_at")) | (
+                F.col("stop").isNull()
+                & (F.col("alert_at") <= F.lit(as_of).cast("timestamp_ntz"))))
+            .drop("stop"))
+
+
+def idle_alerts(lines: DataFrame, tabs: DataFrame, as_of) -> DataFrame:
+    """Idle alerts due up to ``as_of``. Each distinct line time of a tab
+    starts a clock; the tab's next line time, else its closing time, stops it."""
     starts = lines.select("order_id", F.col("created_at").alias("start")).distinct()
-    nxt = Window.partitionBy("order_id").orderBy("start")
-    clocks = (starts.withColumn("_next", F.lead("start").over(nxt))
-              .join(tabs.select(F.col("id").alias("order_id"), "table_id", "closed_at"),
-                    "order_id"))
-    stop = F.coalesce(F.col("_next"), F.col("closed_at"), now)
-    out = []
-    for level, minutes in IDLE_LEVELS:
-        due = F.col("start") + F.expr(f"INTERVAL {minutes} MINUTES")
-        out.append(clocks.filter(stop > due).select(
-            "order_id", "table_id", F.lit(level).alias("level"), due.alias("alert_at")))
-    return out[0].unionByName(out[1])
-
-
-def idle_alert_stream(spark: SparkSession, source: str, work: str, as_of,
-                      available_now: bool = True, processing_time: str | None = None
-                      ) -> list[StreamingQuery]:
-    """Idle alerts from the streams of lines and tabs. Both streams store
-    their unseen rows; each micro-batch recomputes the alerts of the tabs it
-    touched from all their stored lines and the tab's latest row."""
-    lines_store, tabs_store = f"{work}/lines", f"{work}/tabs"
-    alerts = VersionedTable(f"{work}/alerts", ["order_id"])
-
-    def recompute(spark_: SparkSession, touched: DataFrame) -> None:
-        try:
-            lines = spark_.read.schema(ALL_SCHEMAS["order_items"]).parquet(lines_store)
-            tabs = spark_.read.schema(ALL_SCHEMAS["pos_orders"]).parquet(tabs_store)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return
-            raise
-        lines = lines.join(touched, "order_id", "left_semi")
-        tabs = tabs.join(touched.select(F.col("order_id").alias("id")), "id", "left_semi")
-        found = idle_alerts(lines, tabs, as_of)
-        grouped = (touched.join(found.groupBy("order_id").agg(
-            F.collect_list(F.struct("table_id", "level", "alert_at")).alias("alerts")),
-            "order_id", "left")
-            .select("order_id", F.coalesce("alerts", F.array().cast(
-                "array<struct<table_id:bigint,level:string,alert_at:timestamp_ntz>>"))
-                .alias("alerts")))
-        alerts.write(grouped, time.time_ns())
-
-    def on_lines(batch: DataFrame, batch_id: int) -> None:
-        _append_new(batch, lines_store, "id", batch.sparkSession)
-        recompute(batch.sparkSession, batch.select("order_id").distinct())
-
-    def on_tabs(batch: DataFrame, batch_id: int) -> None:
-        _append_new(batch, tabs_store, "id", batch.sparkSession)
-        recompute(batch.sparkSession, batch.select(F.col("id").alias("order_id")).distinct())
-
-    q_tabs = _start(read_stream(spark, source, "pos_orders").writeStream.foreachBatch(on_tabs),
-                    f"{work}/checkpoint_tabs", available_now, processing_time)
-    if available_now:
-        q_tabs.awaitTermination()
-    q_lines = _start(read_stream(spark, source, "order_items").writeStream
-                     .foreachBatch(on_lines),
-                     f"{work}/checkpoint_lines", available_now, processing_time)
-    return [q_tabs, q_lines]
+    following = F.lead("start").over(Window.partitionBy("order_id").orderBy("start"))
+    return _due_alerts(
+        starts.withColumn("_next", following)
+        .join(tabs.select(F.col("id").alias("order_id"), "table_id", "closed_at"), "order_id")
+        .withColumn("stop", F.coalesce("_next", "closed_at")), as_of)
 
 
-def read_idle_alerts(spark: SparkSession, work: str) -> DataFrame:
-    latest = VersionedTable(f"{work}/alerts", ["order_id"]).read(spark)
-    return (latest.select("order_id", F.explode("alerts").alias("a"))
-            .select("order_id", "a.table_id", "a.level", "a.alert_at"))
+def idle_clock_stream(spark: SparkSession, source: str, work: str,
+                      available_now: bool = True, processing_time: str | None = None
+                      ) -> StreamingQuery:
+    """Keeps every tab's idle clocks from the streams of lines and tabs: its
+    line times and its closing, where a later row that closes the tab replaces
+    the open one. They are streaming state, so a micro-batch reads no history
+    and writes only the tabs it touched. read_idle_alerts derives the alerts."""
+    lines = read_stream(spark, source, "order_items").select(
+        "order_id", F.col("created_at").alias("start"),
+        F.lit(None).cast("struct<closed_at:timestamp_ntz,table_id:bigint>").alias("tab"))
+    tabs = read_stream(spark, source, "pos_orders").select(
+        F.col("id").alias("order_id"), F.lit(None).cast("timestamp_ntz").alias("start"),
+        F.struct("closed_at", "table_id").alias("tab"))
+    clocks = lines.unionByName(tabs).groupBy("order_id").agg(
+        F.collect_set("start").alias("starts"), F.max("tab").alias("tab"))
+    table = VersionedTable(f"{work}/clocks", ["order_id"])
+    stream = clocks.writeStream.outputMode("update").foreachBatch(table.write)
+    return _start(stream, f"{work}/checkpoint", available_now, processing_time)
+
 
+def read_idle_alerts(spark: SparkSession, work: str, as_of) -> DataFrame:
+    """The alerts due up to ``as_of``, also those that fell due since the last
+    row arrived."""
+    tabs = VersionedTable(f"{work}/clocks", ["order_id"]).read(spark).filter("tab IS NOT NULL")
+    starts = tabs.withColumn("starts", F.array_sort("starts"))
+    clocks = starts.select("order_id", "tab", "starts", F.posexplode("starts").alias("n", "start"))
+    return _due_alerts(clocks.select(
+        "order_id", "tab.table_id", "start",
+        F.coalesce(F.get("starts", F.col("n") + 1), "tab.closed_at").alias("stop")), as_of)
 
 
 # --- reference SQL (DuckDB dialect) of the final results, used by the tests -------

@@ -82,24 +82,43 @@ def test_order_state_equals_replay(spark, sf001, work):
     got = streams.read_order_state(spark, f"{work}/state")
     want, _ = replay_orders(load_snapshot(spark, sf001))
     assert rows_of_spark(got) == rows_of_spark(want)
+    _, want = replay_orders(load_snapshot(spark, sf001))
+    assert rows_of_spark(streams.read_order_rejects(spark, f"{work}/state")) == rows_of_spark(want)
 
 
 def test_idle_alerts_equal_batch(spark, data_dir, work):
+    """Also for a later time without new rows, and once an open tab closes."""
     folder = os.path.join(data_dir, "sf0.001")
     src = os.path.join(work, "src")
-    as_of = "2026-01-01 02:00:00"
-    for name, key, t in [("pos_orders", "id", "created_at"), ("order_items", "id", "created_at")]:
-        first, second = two_drops(spark, folder, name, key, t)
-        drop(first, src, name, 1)
-        drop(second, src, name + "_later", 2)
-    for q in streams.idle_alert_stream(spark, src, f"{work}/idle", as_of):
-        q.awaitTermination()
-    for name in ("pos_orders", "order_items"):
-        later = spark.read.parquet(os.path.join(src, f"{name}_later.parquet"))
-        drop(later, src, name, 3)
-    for q in streams.idle_alert_stream(spark, src, f"{work}/idle", as_of):
-        q.awaitTermination()
-    got = streams.read_idle_alerts(spark, f"{work}/idle")
     db = load_snapshot(spark, folder)
-    want = streams.idle_alerts(db.order_items, db.pos_orders, as_of)
-    assert rows_of_spark(got) == rows_of_spark(want)
+    closed = db.pos_orders.filter("closed_at IS NOT NULL").limit(20).select("id")
+    closed = spark.createDataFrame(closed.collect(), closed.schema)
+    seen_open = db.pos_orders.join(closed, "id", "left_semi") \
+        .withColumn("closed_at", F.lit(None).cast("timestamp_ntz")).withColumn("status", F.lit("open"))
+    first, second = two_drops(spark, folder, "order_items", "id", "created_at")
+    first_tabs = db.pos_orders.join(closed, "id", "left_anti").unionByName(
+        seen_open.select(*db.pos_orders.columns))
+
+    def run_and_compare(lines, tabs, *times):
+        streams.idle_clock_stream(spark, src, f"{work}/idle").awaitTermination()
+        for as_of in times:
+            got = streams.read_idle_alerts(spark, f"{work}/idle", as_of)
+            assert rows_of_spark(got) == rows_of_spark(streams.idle_alerts(lines, tabs, as_of))
+
+    drop(first, src, "order_items", 1)
+    drop(first_tabs, src, "pos_orders", 1)
+    run_and_compare(first, first_tabs, "2026-01-01 00:00:00", "2026-01-01 02:00:00")
+    drop(second, src, "order_items", 2)
+    drop(db.pos_orders.join(closed, "id", "left_semi").select(*db.pos_orders.columns), src,
+         "pos_orders", 2)
+    run_and_compare(db.order_items, db.pos_orders, "2026-01-01 02:00:00", "2026-01-01 04:00:00")
+
+
+def test_alert_due_at_the_moment_watched(spark):
+    """An open tab's alert counts at its very minute; a tab closed then raises none."""
+    lines = spark.sql("SELECT id AS order_id, TIMESTAMP_NTZ'2025-12-31 20:00:00' AS created_at "
+                      "FROM range(1, 3)")
+    tabs = spark.sql("SELECT * FROM VALUES (1L, 7L, CAST(NULL AS TIMESTAMP_NTZ)), "
+                     "(2L, 8L, TIMESTAMP_NTZ'2025-12-31 20:30:00') AS t(id, table_id, closed_at)")
+    got = streams.idle_alerts(lines, tabs, "2025-12-31 20:30:00").collect()
+    assert [(r.order_id, r.table_id, r.level) for r in got] == [(1, 7, "yellow")]
