@@ -81,7 +81,7 @@ def ingest_stream(spark: SparkSession, source: str, table: str, sink: str, check
 
 # --- tab state from commands ------------------------------------------------------
 
-STORE_BUCKETS = 256
+STORE_BUCKETS = 64
 
 
 def _append_new(batch: DataFrame, store: str) -> DataFrame:
