@@ -11,34 +11,30 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.operators.quality import row_rules
 from tabspark.schemas import SNAPSHOT_SCHEMAS
-from tabspark.sources.sinks import write_table
+from tabspark.sources.sinks import read_written_table, write_table
 from tabspark.sources.snapshot import read_table
 
 
 def ingest_table(spark: SparkSession, folder: str, target: str, table: str) -> tuple:
     """Ingest one table; returns (table_name, rows_in, rows_kept, rows_quarantined)."""
     schema = SNAPSHOT_SCHEMAS[table]
-    rows = row_rules(read_table(spark, folder, table, verify=True).distinct(), table)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = rows.filter(F.size("_rules") == 0).select(*[f.name for f in schema.fields])
-        write_table(clean, f"{target}/{table}.parquet", table, mode="overwrite")
-        bad = rows.filter(F.size("_rules") > 0).select(
-            F.col("id"), F.col("_rules").alias("rules"),
-            F.to_json(F.struct(*[f.name for f in schema.fields])).alias("row"))
-        bad.write.mode("overwrite").parquet(f"{target}/quarantine/table_name={table}")
-        counts = rows.agg(F.count(F.lit(1)).alias("rows_in"),
-                          F.sum((F.size("_rules") == 0).cast("int")).alias("kept"),
-                          F.sum((F.size("_rules") > 0).cast("int")).alias("bad")).first()
-    finally:
-        rows.unpersist()
-    return (table, counts["rows_in"], counts["kept"] or 0, counts["bad"] or 0)
+    columns = [f.name for f in schema.fields]
+    distinct = read_table(spark, folder, table, verify=True).distinct()
+    rows = row_rules(distinct, table)
+    clean_path, bad_path = f"{target}/{table}.parquet", f"{target}/quarantine/table_name={table}"
+    write_table(rows.filter(F.size("_rules") == 0).select(*columns), clean_path, table,
+                mode="overwrite")
+    bad = rows.filter(F.size("_rules") > 0).select(
+        "id", F.col("_rules").alias("rules"), F.to_json(F.struct(*columns)).alias("row"))
+    bad.write.mode("overwrite").parquet(bad_path)
+    kept = read_written_table(spark, clean_path, table).count()
+    quarantined = spark.read.schema(bad.schema).parquet(bad_path).count()
+    return (table, distinct.count(), kept, quarantined)
 
 
 def ingest_snapshot(spark: SparkSession, folder: str, target: str,
