@@ -4,15 +4,16 @@ Pages of one host share a template. Merging their element trees gives a style tr
 are paths of tags with their classes, such as ``body > div.notice``. A branch that looks and reads
 the same on most pages is template; one whose children (presentation) and words (content) differ
 from page to page is what readers came for. The importance of a branch is the normalised entropy of
-both over the host's pages, and branches of low importance are cut from every page.
+both over the host's distinct pages, and branches of low importance are cut from every page. Copies
+of a page, equal in text and elements, count once: they say nothing about what is template.
 
 What HTML itself marks as no part of an article (menus, footers, forms, hidden parts, and the usual
 class names of adverts, notices and comments) is left out before, so that also sites of a single
-page come out clean. ``article`` and ``main`` elements are never cut as a whole, and where a page
-has one, only their text counts.
+page come out clean. ``article`` and ``main`` elements, what they hold and what holds them are never
+cut, and where a page has one, only their text counts.
 
 Defined results: a NULL or empty html gives the empty text; pages without a readable host, and
-hosts with fewer than ``min_pages`` pages, are cleaned by their markup alone.
+hosts with fewer than ``min_pages`` distinct pages, are cleaned by their markup alone.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import re
 import zlib
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,7 @@ class Page:
         self.look: dict[int, int] = {}
         self.words: dict[int, int] = {}
         self.blocks: list[tuple[str, bool]] = []
+        self.core: set[int] = set()  # branches of articles, of their contents and ancestors
         self.cut, self.parts = cut, []
         # Open elements: tag, branch, left out, inside an article.
         self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
@@ -133,9 +136,17 @@ class Page:
             return
         branch = zlib.crc32(f"{parent}>{name}".encode())
         core = tag in ("article", "main")
+        if core and not out:
+            self.core.update(e[1] for e in self.open[1:])
+        if core or inside:
+            self.core.add(branch)
         self.open.append((tag, branch, out or unmarked or (branch in self.cut and not core),
                           inside or core))
 
+    def digest(self) -> int:
+        """Equal for pages with the same elements and text."""
+        return xxhash.xxh3_64_intdigest(repr((self.look, self.words)).encode()) - (1 << 63)
+
     def text(self) -> str:
         """The blocks inside articles, or all where there is none."""
         inside = [b for b, core in self.blocks if core]
@@ -143,25 +154,30 @@ class Page:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """host, branch, pages and the importance of every branch of every host's style tree."""
+    """host, branch, pages, core (whether it is, holds or lies in an article) and the importance of
+    every branch of every host's style tree, over the host's distinct pages."""
 
     def branches(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for host, source in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
             page = Page(source)
-            rows += [(host, b, page.look.get(b, 0), w) for b, w in page.words.items()]
+            digest = page.digest()
+            rows += [(host, digest, b, page.look.get(b, 0), w, b in page.core)
+                     for b, w in page.words.items()]
         return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
-            ["host", "branch", "look", "words"])
+                (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()))],
+            ["host", "page", "branch", "look", "words", "core"])
 
     seen = map_slices(pages.where("host is not null").select("host", "html"), branches,
-                      "host string, branch bigint, look bigint, words bigint")
+                      "host string, page bigint, branch bigint, look bigint, words bigint, "
+                      "core boolean").distinct()
     # Counts per variant first, so that a host with many pages is summed in its tasks.
-    variants = seen.select("host", "branch", F.explode(F.array(
+    variants = seen.select("host", "branch", "core", F.explode(F.array(
         F.struct(F.lit("look").alias("kind"), F.col("look").alias("variant")),
         F.struct(F.lit("words").alias("kind"), F.col("words").alias("variant")))).alias("v")) \
-        .groupBy("host", "branch", "v").agg(F.count("*").alias("n"))
+        .groupBy("host", "branch", "v").agg(
+            F.count("*").alias("n"), F.max("core").alias("core"))
 
     def entropy(kind: str):
         n = F.when(F.col("v.kind") == kind, F.col("n"))
@@ -170,6 +186,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     return variants.groupBy("host", "branch").agg(
         F.sum(F.when(F.col("v.kind") == "words", F.col("n"))).alias("pages"),
+        F.max("core").alias("core"),
         (0.1 * entropy("look") + 0.9 * entropy("words")).alias("importance"))
 
 
@@ -179,7 +196,7 @@ def extract_text(pages: DataFrame, threshold: float = 0.2, min_pages: int = 5) -
                         F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
     # One short list per host: the branches of its template. It is repeated for each of SHARES
     # parts of a host's pages, so that the pages of a large host don't meet in one task.
-    cuts = style_tree(rows).where((F.col("pages") >= min_pages)
+    cuts = style_tree(rows).where(~F.col("core") & (F.col("pages") >= min_pages)
                                   & (F.col("importance") < threshold)) \
         .groupBy("host").agg(F.collect_list("branch").alias("cut")) \
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))

@@ -321,6 +321,21 @@ def test_page_text(spark):
     assert html.unescape("&copy;") not in "".join(got.values())
 
 
+def test_copied_pages_keep_their_text(spark):
+    copy = "<html><body><div class=text><h1>Same</h1><p>The same page</div></body></html>"
+    other = "<html><body><div class=text><h1>Other {0}</h1><p>Page {0}</div></body></html>"
+    article = "<html><body><div class=a><article><h2>Recipe</h2><p>No {}</article></div></body></html>"
+    data = [(i, f"http://copies.example/{i}", copy) for i in range(60)]
+    data += [(60 + i, f"http://copies.example/o{i}", other.format(i)) for i in range(6)]
+    data += [(70 + i, f"http://only.example/{i}", copy) for i in range(6)]
+    data += [(80 + i, f"http://articles.example/{i}", article.format(i)) for i in range(8)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(data, "page_id bigint, url string, html string")).collect()}
+    assert {got[i] for i in [*range(60), *range(70, 76)]} == {"Same\n\nThe same page"}
+    assert [got[60 + i] for i in range(6)] == [f"Other {i}\n\nPage {i}" for i in range(6)]
+    assert [got[80 + i] for i in range(8)] == [f"Recipe\n\nNo {i}" for i in range(8)]
+
+
 def test_training_order(spark):
     docs = table(spark, [(i, "w " * (i + 1), "en", "ab"[i % 2]) for i in range(20)])
     plan = curriculum.plan_mix(docs)
