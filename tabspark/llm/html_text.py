@@ -9,8 +9,11 @@ of a page, equal in text and elements, count once: they say nothing about what i
 
 What HTML itself marks as no part of an article (menus, footers, forms, hidden parts, and the usual
 class names of adverts, notices and comments) is left out before, so that also sites of a single
-page come out clean. ``article`` and ``main`` elements, what they hold and what holds them are never
-cut, and where a page has one, only their text counts.
+page come out clean. A class name or id marks a part only as a whole: ``site-footer`` does,
+``has-sidebar`` doesn't. ``article`` and ``main`` elements, what they hold and what holds them are
+never cut. Where they hold a page's main text, only their text counts; a teaser card beside a longer
+text doesn't hide it. An article inside a marked part, such as a form around the whole page, counts
+unless it is as short as a teaser and the page has more to read.
 
 Defined results: a NULL or empty html gives the empty text; pages without a readable host, and
 hosts with fewer than ``min_pages`` distinct pages, are cleaned by their markup alone.
@@ -29,15 +32,22 @@ from pyspark.sql import functions as F
 
 from tabspark.llm.rows import map_slices
 
-# Elements whose text is never part of an article.
-DROPPED = set("""head script style noscript template nav aside footer form button select textarea svg
-    iframe object canvas audio video dialog menu math datalist""".split())
-# Words in class names and ids that mark such parts, and ARIA roles that do.
+# Elements whose text is never shown as text, not even that of an article inside.
+DROPPED = set("""head script style noscript template button select textarea svg iframe object canvas
+    audio video math datalist""".split())
+# Elements that are no part of an article, though they may be wrapped around one.
+ASIDE = set("nav aside footer form dialog menu".split())
+# Words that mark such parts where a class name or id consists of them and of words for places and
+# kinds of boxes, and ARIA roles that do.
 MARKS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie
     cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup
     sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager masthead footer
     comment comments disqus respond replies share sharing social related recommended widget toolbar
     login search""".split())
+BOXES = set("""area bar block body bottom box btn button buttons col column container content div fixed
+    footer form global group header icons inner item items left lg line links list main md message
+    mobile page panel post posts primary right secondary section site slot sm sticky text the title
+    top unit wrap wrapper""".split())
 ROLES = set("navigation banner contentinfo complementary search form alert dialog menu".split())
 BLOCKS = set("""address article blockquote body center dd details div dl dt fieldset figcaption figure
     footer h1 h2 h3 h4 h5 h6 header hr html legend li main ol p pre section summary table tbody
@@ -48,6 +58,8 @@ SPACED = {"br", "td", "th"}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SHARES = 64
+TEASER = 200  # characters that a teaser, or a stray line beside an article, stays below
+SHOWN, MARKED, HIDDEN = range(3)
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -59,19 +71,29 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
-def _element(tag: str, attrs: str, inside: bool) -> tuple[str, bool]:
-    """An element's name in the style tree, and whether its markup leaves it out."""
-    out = tag in DROPPED or (tag == "header" and not inside)
+def _is_mark(name: str) -> bool:
+    """Whether a class name or id, as a whole, names a part that is not the article."""
+    parts = {p.lower() for p in _NAME_PARTS.findall(name) if not p.isdigit()}
+    return not MARKS.isdisjoint(parts) and parts <= MARKS | BOXES
+
+
+def _element(tag: str, attrs: str, inside: bool) -> tuple[str, int]:
+    """An element's name in the style tree, and whether its markup shows, marks or hides it."""
+    state = HIDDEN if tag in DROPPED else \
+        MARKED if tag in ASIDE or (tag == "header" and not inside) else SHOWN
     if not attrs.strip(" /"):
-        return tag, out
+        return tag, state
     values = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "")
               for m in _ATTRIBUTE.finditer(attrs)}
-    names = " ".join(values.get(a, "") for a in ("class", "id"))
-    out = out or (tag not in ("body", "html", "article", "main") and (
-        "hidden" in values or values.get("aria-hidden") == "true"
-        or bool(_HIDDEN.search(values.get("style", ""))) or values.get("role") in ROLES
-        or not MARKS.isdisjoint(p.lower() for p in _NAME_PARTS.findall(names))))
-    return ".".join([tag, *sorted(values.get("class", "").split())]), out
+    if tag not in ("body", "html"):
+        names = " ".join(values.get(a, "") for a in ("class", "id")).split()
+        if tag not in ("article", "main") and (
+                "hidden" in values or values.get("aria-hidden") == "true"
+                or _HIDDEN.search(values.get("style", ""))):
+            state = HIDDEN
+        elif values.get("role") in ROLES or any(map(_is_mark, names)):
+            state = max(state, MARKED)
+    return ".".join([tag, *sorted(values.get("class", "").split())]), state
 
 
 class Page:
@@ -80,11 +102,13 @@ class Page:
     def __init__(self, source: str, cut: frozenset[int] = frozenset()):
         self.look: dict[int, int] = {}
         self.words: dict[int, int] = {}
-        self.blocks: list[tuple[str, bool]] = []
+        # Texts, each with the number of its article: 0 outside, negative in a marked part.
+        self.blocks: list[tuple[str, int]] = []
+        self.articles = 0
         self.core: set[int] = set()  # branches of articles, of their contents and ancestors
         self.cut, self.parts = cut, []
-        # Open elements: tag, branch, left out, inside an article.
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        # Open elements: tag, branch, state, article.
+        self.open: list[tuple[str, int, int, int]] = [("", 0, SHOWN, 0)]
         at = 0
         for m in _MARKUP.finditer(source):
             self._text(source[at:m.start()])
@@ -128,29 +152,42 @@ class Page:
             self._close(ENDS[tag], {"ul", "ol", "dl", "table", "select"})
         elif tag in BLOCKS:
             self._close({"p"}, {"table", "button"})
-        _, parent, out, inside = self.open[-1]
-        name, unmarked = _element(tag, attrs, inside)
-        if not out:
+        _, parent, state, article = self.open[-1]
+        name, own = _element(tag, attrs, article != 0)
+        if state == SHOWN:
             self.look[parent] = zlib.crc32(name.encode(), self.look.get(parent, 0))
         if tag in VOID:
             return
         branch = zlib.crc32(f"{parent}>{name}".encode())
-        core = tag in ("article", "main")
-        if core and not out:
-            self.core.update(e[1] for e in self.open[1:])
-        if core or inside:
+        if tag in ("article", "main") and state != HIDDEN:
+            # Only inside a marked part does an article's own name tell, as that of a comment.
+            if state == SHOWN or own == SHOWN:
+                if state == MARKED or not article:
+                    self.articles += 1
+                    article = self.articles if state == SHOWN else -self.articles
+                self.core.update(e[1] for e in self.open[1:])
+                state = own = SHOWN
+        if article:
             self.core.add(branch)
-        self.open.append((tag, branch, out or unmarked or (branch in self.cut and not core),
-                          inside or core))
+        self.open.append((tag, branch, max(
+            state, own, MARKED if branch in self.cut else SHOWN), article))
 
     def digest(self) -> int:
         """Equal for pages with the same elements and text."""
         return xxhash.xxh3_64_intdigest(repr((self.look, self.words)).encode()) - (1 << 63)
 
     def text(self) -> str:
-        """The blocks inside articles, or all where there is none."""
-        inside = [b for b, core in self.blocks if core]
-        return "\n\n".join(inside or [b for b, _ in self.blocks])
+        """The blocks inside articles where these hold the main text, or else all."""
+        size: dict[int, int] = {}
+        for block, article in self.blocks:
+            size[article] = size.get(article, 0) + len(block)
+        outside = size.pop(0, 0)
+        outside = outside if outside >= TEASER else 0
+        most = max([outside, *(n for a, n in size.items() if a > 0)])
+        counted = {a for a, n in size.items() if a > 0 or n >= TEASER or n > most}
+        if not counted or outside > max(size[a] for a in counted):
+            counted.add(0)
+        return "\n\n".join(b for b, article in self.blocks if article in counted)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:

@@ -336,6 +336,21 @@ def test_copied_pages_keep_their_text(spark):
     assert [got[80 + i] for i in range(8)] == [f"Recipe\n\nNo {i}" for i in range(8)]
 
 
+LONG = " ".join(["A sentence of the main text."] * 20)
+
+
+@pytest.mark.parametrize("source, text", [
+    ('<div class="layout has-sidebar"><article>Text</article></div>', "Text"),
+    ("<form id=page><div class=menu>Home</div><article>Text</article></form>", "Text"),
+    (f"<div class=notice><main>{LONG}</main></div><p>Imprint", LONG),
+    (f"<div><p>{LONG}</div><article class=card>Teaser</article>", f"{LONG}\n\nTeaser"),
+    (f"<article>{LONG}</article><div class=related><article>Teaser</article></div>", LONG),
+    (f"<main>{LONG}</main><ol class=comments><li><article class=comment-body>Hi</article></ol>", LONG),
+    ("<div class=site-footer>Imprint</div><template><article>No</article></template>Text", "Text")])
+def test_articles_in_marked_parts(source, text):
+    assert html_text.Page(source).text() == text
+
+
 def test_training_order(spark):
     docs = table(spark, [(i, "w " * (i + 1), "en", "ab"[i % 2]) for i in range(20)])
     plan = curriculum.plan_mix(docs)
