@@ -11,8 +11,10 @@ sums counts and moments per bin, and takes the nearest bins that hold half of th
 group is ever gathered in one task, however large it is.
 
 Defined results: a NULL text has no words and fails the base rules; NULL languages and sources
-form groups of their own; groups with fewer than ``min_group`` judged documents have no estimate
-and keep what the base rules keep; repeated rows count, and are judged, one by one.
+form groups of their own; documents of a group with fewer than ``min_group`` judged documents are
+judged by the estimate of their language, or, where that has too few as well, of all documents. Only
+a corpus that is smaller as a whole keeps what the base rules keep. Repeated rows count, and are
+judged, one by one.
 """
 
 from __future__ import annotations
@@ -23,13 +25,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabspark.llm.rows import map_slices, texts, utf8, written
 
 SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
+EVERYTHING = "[]"
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SCHEMA = ("doc_id bigint, lang string, source string, n_words bigint, word_chars bigint, "
            "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_lines bigint")
@@ -133,6 +136,22 @@ def _distance(x: list[str]) -> Column:
     return total
 
 
+def estimate_pools(judged: DataFrame, min_group: int) -> DataFrame:
+    """Per ``grp``: ``pool``, whose estimate judges it, and ``feeds``, the pools it is part of.
+
+    A pool is the group itself, its language or everything; the last two exist only where a group
+    needs them."""
+    language = Window.partitionBy("lang_grp")
+    sizes = judged.groupBy("grp", "lang_grp").agg(F.count("*").alias("n")) \
+        .withColumn("pool", F.when(F.col("n") >= min_group, F.col("grp")).when(
+            F.sum("n").over(language) >= min_group, F.col("lang_grp")).otherwise(EVERYTHING)) \
+        .withColumn("lends", F.max(F.col("pool") == F.col("lang_grp")).over(language))
+    everything = sizes.agg(F.max(F.col("pool") == EVERYTHING).alias("all_lend"))
+    return written(sizes.crossJoin(everything).select("grp", "pool", F.array_compact(F.array(
+        F.when(F.col("pool") == F.col("grp"), F.col("grp")), F.when(F.col("lends"), F.col("lang_grp")),
+        F.when(F.col("all_lend"), F.lit(EVERYTHING)))).alias("feeds")), "pools")
+
+
 def mcd_estimates(vectors: DataFrame, x: list[str], floors: list[float], share: float = 0.5,
                   steps: int = 5) -> DataFrame:
     """Per ``grp``: the MCD mean and whitening matrix of the columns ``x``.
@@ -153,8 +172,8 @@ def mcd_estimates(vectors: DataFrame, x: list[str], floors: list[float], share:
         return written(sums.groupBy("grp", "start").applyInPandas(solve, schema), f"mcd-{step}")
 
     # Start 1 measures from each coordinate's median in units of the floors.
-    medians = vectors.groupBy("grp").agg(*(
-        F.percentile_approx(F.round(F.col(a), 2), 0.5, 1000).alias(f"m_{a}") for a in x))
+    medians = written(vectors.groupBy("grp").agg(*(
+        F.percentile_approx(F.round(F.col(a), 2), 0.5, 1000).alias(f"m_{a}") for a in x)), "medians")
     centred = vectors.join(medians, "grp")
     gap = sum((F.pow((F.col(a) - F.col(f"m_{a}")) / F.lit(f), F.lit(2.0))
                for a, f in zip(x, floors)), F.lit(0.0))
@@ -183,11 +202,16 @@ def judge_quality(docs: DataFrame, cutoff: float = 16.75, share: float = 0.5,
     stats = word_statistics(docs).withColumn("base_failed", failed)
     vectors = written(stats.select(
         "doc_id", *STATS, "base_failed", F.to_json(F.struct("lang", "source")).alias("grp"),
+        F.to_json(F.array("lang")).alias("lang_grp"),
         *(F.when(~F.col("base_failed"), c).alias(a) for a, (c, _) in zip(x, feats))),
         "word-statistics")
-    estimates = mcd_estimates(vectors.where(~F.col("base_failed")).select("grp", *x), x,
-                              [f for _, f in feats], share, steps)
-    scored = vectors.join(estimates.where(F.col("n_group") >= min_group), "grp", "left") \
+    judged = vectors.where(~F.col("base_failed"))
+    pools = estimate_pools(judged, min_group)
+    estimates = mcd_estimates(
+        judged.join(pools, "grp").select(F.explode("feeds").alias("grp"), *x), x,
+        [f for _, f in feats], share, steps).where(F.col("n_group") >= min_group)
+    scored = vectors.join(pools.select("grp", "pool").join(
+        estimates.withColumnRenamed("grp", "pool"), "pool"), "grp", "left") \
         .withColumn("distance", _distance(x))
     return scored.select(
         "doc_id", *STATS, "base_failed",

@@ -160,6 +160,17 @@ def test_outliers_go_and_regular_texts_stay(spark):
     assert all(got[i] for i in range(300)) and not any(got[i] for i in range(300, 340))
 
 
+def test_small_groups_are_judged_by_their_language_or_all(spark):
+    rnd = random.Random(8)
+    groups = [("en", "a", 150), ("en", "small", 20), ("rare", "b", 12), (None, None, 5)]
+    docs = [(prose(rnd, rnd.randint(80, 400)), *g[:2]) for g in groups for _ in range(g[2])]
+    junk = [(" ".join(f"{w}%%%" for w in prose(rnd, 200).split()), *g[:2])
+            for g in groups for _ in range(3)]
+    got = {r.doc_id: r.kept for r in quality_rules.judge_quality(table(
+        spark, [(i, *d) for i, d in enumerate(docs + junk)])).collect()}
+    assert [got[i] for i in range(len(got))] == [True] * len(docs) + [False] * len(junk)
+
+
 def test_prefix_counts_equal_the_library():
     library, counter = Tokenizer.from_file(BPE), token_counts.PrefixCounter(BPE)
 
