@@ -3,8 +3,9 @@
 Two steps decide whether a document is kept. Fixed base rules reject texts that are too short or
 that mostly repeat themselves. The rest is judged by a minimum-covariance-determinant (MCD)
 estimate: in each group of one language and source, the half of the documents that lies closest
-together gives a mean and a covariance that junk can't pull away, and documents whose
-transformed statistics lie far from it, by Mahalanobis distance, are rejected.
+together gives a mean and a covariance that junk can't pull away. All documents near it, by
+Mahalanobis distance, then give the final ones, so that the tails of regular texts count as well,
+and documents whose transformed statistics lie far from these are rejected.
 
 The estimate runs as Spark aggregations. A concentration step bins every document's distance,
 sums counts and moments per bin, and takes the nearest bins that hold half of the group, so no
@@ -39,16 +40,16 @@ _SCHEMA = ("doc_id bigint, lang string, source string, n_words bigint, word_char
 
 
 def _features() -> list[tuple[Column, float]]:
-    """The judged vector. Each entry: its value, and the spread below which differences never
-    matter; the squared spread is added to the variance, so statistics that hardly vary stay
-    harmless."""
+    """The judged vector. Each entry: its value and its ridge, whose square is added to the
+    variance. It keeps the covariance regular where most texts have, say, no symbols at all, and is
+    so small that the group's own scatter sets the scale of what varies."""
     n = F.col("n_words").cast("double")
     return [
-        (F.log(n), 1.0),
-        (F.log(F.col("word_chars") / n), 0.15),
-        (F.asinh(10 * F.col("n_symbols") / n), 0.5),
-        (F.sqrt(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))), 0.25),
-        (F.sqrt(F.col("n_repeat_words") / n), 0.25),
+        (F.log(n), 0.1),
+        (F.log(F.col("word_chars") / n), 0.02),
+        (F.asinh(10 * F.col("n_symbols") / n), 0.1),
+        (F.sqrt(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))), 0.1),
+        (F.sqrt(F.col("n_repeat_words") / n), 0.1),
     ]
 
 
@@ -99,6 +100,29 @@ def word_statistics(docs: DataFrame) -> DataFrame:
     return map_slices(texts(docs, "doc_id", "text", "lang", "source"), count, _SCHEMA)
 
 
+def chi_square(x: float, k: int) -> float:
+    """The chi-square distribution function with ``k`` degrees of freedom."""
+    half, a = x / 2, k % 2 / 2 or 1.0
+    total = math.erf(math.sqrt(half)) if k % 2 else 1 - math.exp(-half)
+    while a < k / 2:
+        total -= half ** a * math.exp(-half) / math.gamma(a + 1)
+        a += 1
+    return total
+
+
+def chi_square_quantile(share: float, k: int) -> float:
+    low, high = 0.0, 100.0 + 10 * k
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square(middle, k) < share else (low, middle)
+    return high
+
+
+def consistency(share: float, k: int) -> float:
+    """What the covariance of the nearest ``share`` of normal data falls short of the whole's."""
+    return share / chi_square(chi_square_quantile(share, k), k + 2) if share < 1 else 1.0
+
+
 def _moments(x: list[str]) -> list[Column]:
     sums = [F.sum(a).alias(f"s_{a}") for a in x]
     return [F.count("*").alias("n"), *sums,
@@ -106,8 +130,10 @@ def _moments(x: list[str]) -> list[Column]:
               for i, a in enumerate(x) for b in x[: i + 1])]
 
 
-def _estimate(bins: pd.DataFrame, x: list[str], floors: list[float], share: float) -> dict:
-    """Mean and whitening matrix of the nearest bins that hold ``share`` of a group."""
+def _estimate(bins: pd.DataFrame, x: list[str], ridges: list[float], share: float,
+              scale: float) -> dict:
+    """Mean and whitening matrix of the nearest bins that hold ``share`` of a group, with the
+    covariance multiplied by ``scale``."""
     bins = bins.sort_values("bin")
     n = bins["n"].to_numpy(float)
     upto = int(np.searchsorted(np.cumsum(n), share * n.sum() - 1e-9)) + 1
@@ -118,7 +144,7 @@ def _estimate(bins: pd.DataFrame, x: list[str], floors: list[float], share: floa
     for i, a in enumerate(x):
         for j, b in enumerate(x[: i + 1]):
             cov[i, j] = cov[j, i] = near[f"s_{a}{b}"] / near["n"] - mean[i] * mean[j]
-    cov += np.diag(np.square(floors))
+    cov = scale * cov + np.diag(np.square(ridges))
     white = np.linalg.inv(np.linalg.cholesky(cov))
     return {"mean": mean.tolist(), "white": white[np.tril_indices(k)].tolist(),
             "log_det": float(np.linalg.slogdet(cov)[1]), "n_group": int(n.sum())}
@@ -152,40 +178,54 @@ def estimate_pools(judged: DataFrame, min_group: int) -> DataFrame:
         F.when(F.col("all_lend"), F.lit(EVERYTHING)))).alias("feeds")), "pools")
 
 
-def mcd_estimates(vectors: DataFrame, x: list[str], floors: list[float], share: float = 0.5,
-                  steps: int = 5) -> DataFrame:
+def mcd_estimates(vectors: DataFrame, x: list[str], ridges: list[float], share: float = 0.5,
+                  steps: int = 5, near: float = 0.975) -> DataFrame:
     """Per ``grp``: the MCD mean and whitening matrix of the columns ``x``.
 
     Two fixed starts, all documents and those nearest to the binned coordinate medians, are
     improved by ``steps`` concentration steps each; the smaller determinant wins. Distances are
-    binned in steps of 2 % of their size, so the half may be larger by the last bin.
+    binned in steps of 2 % of their size, so the half may be larger by the last bin. Two more steps
+    estimate from all documents within the ``near`` quantile of normal data.
     """
     schema = ("grp string, start int, mean array<double>, white array<double>, "
               "log_det double, n_group bigint")
 
     def solve(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
+        part = 1.0 if bins["bin"].max() == 0 else share
         return pd.DataFrame([{"grp": key[0], "start": key[1], **_estimate(
-            bins, x, floors, 1.0 if bins["bin"].max() == 0 else share)}])
+            bins, x, ridges, part, consistency(part, len(x)))}])
+
+    def solve_near(key: tuple, sums: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([{"grp": key[0], "start": 0, **_estimate(
+            sums, x, ridges, 1.0, consistency(near, len(x))), "n_group": key[1]}])
 
     def refit(binned: DataFrame, step: int) -> DataFrame:
         sums = binned.groupBy("grp", "start", "bin").agg(*_moments(x))
         return written(sums.groupBy("grp", "start").applyInPandas(solve, schema), f"mcd-{step}")
 
-    # Start 1 measures from each coordinate's median in units of the floors.
+    # Start 1 measures from each coordinate's median in units of the ridges.
     medians = written(vectors.groupBy("grp").agg(*(
         F.percentile_approx(F.round(F.col(a), 2), 0.5, 1000).alias(f"m_{a}") for a in x)), "medians")
     centred = vectors.join(medians, "grp")
     gap = sum((F.pow((F.col(a) - F.col(f"m_{a}")) / F.lit(f), F.lit(2.0))
-               for a, f in zip(x, floors)), F.lit(0.0))
+               for a, f in zip(x, ridges)), F.lit(0.0))
     near_bin = (F.floor(F.log(gap + F.lit(1e-6)) / math.log(1.02)) + 1000).cast("int")
     estimate = refit(vectors.withColumn("start", F.lit(0)).withColumn("bin", F.lit(0)).unionByName(
         centred.select(*vectors.columns, F.lit(1).alias("start"), near_bin.alias("bin"))), 0)
     for step in range(1, steps + 1):
         far = F.floor(F.log(_distance(x) + F.lit(1e-6)) / math.log(1.02)) + 1000
         estimate = refit(vectors.join(estimate, "grp").withColumn("bin", far.cast("int")), step)
-    return estimate.groupBy("grp").agg(F.min_by(
+    best = estimate.groupBy("grp").agg(F.min_by(
         F.struct("mean", "white", "n_group"), F.struct("log_det", "start")).alias("e")
     ).select("grp", "e.*")
+    limit = chi_square_quantile(near, len(x))
+    for step in range(2):
+        sums = vectors.join(best, "grp").where(_distance(x) <= limit) \
+            .groupBy("grp", "n_group").agg(*_moments(x)) \
+            .withColumns({"start": F.lit(0), "bin": F.lit(0)})
+        best = written(sums.groupBy("grp", "n_group").applyInPandas(solve_near, schema),
+                       f"near-{step}").select("grp", "mean", "white", "n_group")
+    return best
 
 
 def judge_quality(docs: DataFrame, cutoff: float = 16.75, share: float = 0.5,
@@ -193,8 +233,7 @@ def judge_quality(docs: DataFrame, cutoff: float = 16.75, share: float = 0.5,
     """One row per document: its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``cutoff`` is the squared robust distance beyond which a document is an outlier, by default
-    the 0.995 quantile of the chi-square distribution with five degrees of freedom. The spreads
-    added to the variances make it stricter for junk than for regular documents.
+    the 0.995 quantile of the chi-square distribution with five degrees of freedom.
     """
     feats = _features()
     x = [f"x{i}" for i in range(len(feats))]

@@ -171,6 +171,16 @@ def test_small_groups_are_judged_by_their_language_or_all(spark):
     assert [got[i] for i in range(len(got))] == [True] * len(docs) + [False] * len(junk)
 
 
+def test_repetition_and_symbols_alone_are_outliers(spark):
+    rnd = random.Random(9)
+    docs = [prose(rnd, rnd.randint(80, 1500)) for _ in range(200)]
+    lines = "\n".join(f"Menu\n{prose(rnd, 4)}" for _ in range(40))
+    symbols = prose(rnd, 200) + "".join(f" {w}$" for w in prose(rnd, 60).split())
+    got = {r.doc_id: r.kept for r in quality_rules.judge_quality(table(
+        spark, [(i, t, "en", "a") for i, t in enumerate([*docs, lines, symbols])])).collect()}
+    assert [got[i] for i in range(202)] == [True] * 200 + [False] * 2
+
+
 def test_prefix_counts_equal_the_library():
     library, counter = Tokenizer.from_file(BPE), token_counts.PrefixCounter(BPE)
 
