@@ -33,8 +33,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = similar_sets.group_similar(docs)
+    """Keep the first document of each group whose 5-word n-grams are at least 80 % the same."""
+    groups = similar_sets.group_similar(docs, width=5, percent=80)
     return _without_rejected(docs, groups.withColumn(
         "kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
