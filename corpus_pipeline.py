@@ -8,40 +8,58 @@ repeats an earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm import curriculum, exact_dedup, piece_codec, quality_rules, similar_sets
 from tabspark.llm.rows import tokenizer_path, written
 
 
-def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop the documents none of whose rows is kept. Rows without a doc_id can't be named by a
-    verdict and stay."""
-    rejected = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _row_key() -> Column:
+    """Names a row by all it holds, as ids may be missing or repeated."""
+    return F.xxhash64("doc_id", "text", "lang", "source")
+
+
+def _without_rejected(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
+    """Drop the documents none of whose rows is kept. The verdicts' doc_id holds ``key``."""
+    rejected = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept") \
+        .select(F.col("doc_id").alias("rejected"))
+    return docs.join(rejected, key == F.col("rejected"), "left_anti")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop short and repetitive texts and robust outliers of their language and source."""
-    return _without_rejected(docs, quality_rules.judge_quality(docs))
+    return _without_rejected(docs, quality_rules.judge_quality(
+        docs.withColumn("doc_id", _row_key())), _row_key())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _without_rejected(docs, exact_dedup.find_copies(docs))
+    """Keep one row of each group of equal texts, also where rows repeat an id or have none."""
+    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), exact_dedup.SPACE.decode(), ""), 256)
+    found = written(exact_dedup.find_copies(docs).groupBy("doc_id", "text_sha256").agg(
+        F.max("kept").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1")
+        .select(F.col("doc_id").alias("of"), "text_sha256", "stays"), "copies")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (digest == F.col("text_sha256"))
+    # Of the rows of one document, the one with the longest text.
+    repeated = docs.join(found.where("stays"), same, "left_semi").groupBy(digest.alias("digest")).agg(
+        F.max(F.struct(F.length("text").alias("chars"), F.struct(*docs.columns).alias("row")))
+        .alias("best")).select("best.row.*")
+    return docs.join(found, same, "left_anti").unionByName(repeated)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group whose 5-word n-grams are at least 80 % the same."""
-    groups = similar_sets.group_similar(docs, width=5, percent=80)
+    """Keep the first document of each group whose 5-word n-grams are at least 80 % the same.
+    Documents without an id come last."""
+    key = F.coalesce("doc_id", F.shiftrightunsigned(_row_key(), 2) + F.lit(1 << 62))
+    groups = similar_sets.group_similar(docs.withColumn("doc_id", key), width=5, percent=80)
     return _without_rejected(docs, groups.withColumn(
-        "kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
+        "kept", F.col("component_id").eqNullSafe(F.col("doc_id"))), key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents to meet the sources' targets, in training order."""
-    return curriculum.in_training_order(docs, curriculum.plan_mix(docs))
+    """Repeat or leave out documents to meet the sources' targets, each with its training position."""
+    plan = curriculum.plan_mix(docs.withColumn("doc_id", _row_key()))
+    return curriculum.in_training_order(docs, plan, _row_key())
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

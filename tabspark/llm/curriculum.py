@@ -103,11 +103,14 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         (F.size("positions") * F.col("size")).cast("bigint").alias("taken"), "positions")
 
 
-def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents, each as often as the plan takes it, range-sorted by training position."""
+def in_training_order(docs: DataFrame, plan: DataFrame, key: Column | None = None) -> DataFrame:
+    """The documents, each as often as the plan takes it, with their training ``position`` and
+    range-sorted by it. ``key`` is what the plan knows a document by, if not its doc_id; it must be
+    unique."""
     due_ids = plan.select(F.col("doc_id").alias("due_id"), F.explode("positions").alias("due_at"))
-    return docs.join(due_ids, docs["doc_id"] == due_ids["due_id"]).orderBy("due_at", "due_id") \
-        .select(*(docs[c] for c in docs.columns))
+    return docs.join(due_ids, (docs["doc_id"] if key is None else key) == due_ids["due_id"])\
+        .orderBy("due_at", "due_id") \
+        .select(*(docs[c] for c in docs.columns), F.col("due_at").alias("position"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

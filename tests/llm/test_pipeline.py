@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tabspark.llm.rows import written
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -19,3 +20,17 @@ def test_near_copies_with_a_replaced_passage_go(spark):
         [text, changed, words(rnd, 300)])], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(
         spark, docs, "").collect()) == [0, 2]
+
+
+def test_repeated_and_missing_ids(spark):
+    rnd = random.Random(2)
+    texts = [" ".join(words(rnd, 60)) for _ in range(40)]
+    rows = [(i if i < 30 else None, t, "en", "ab"[i % 2]) for i, t in enumerate(texts)]
+    rows += [rows[3]] * 3 + [rows[35]] * 2 + [(None, texts[4], "en", "a"), (3, "other " * 9, "en", "b")]
+    docs = written(spark.createDataFrame(rows, SCHEMA).repartition(7), "docs")
+    single = written(corpus_pipeline.drop_copies(spark, docs, ""), "single")
+    assert sorted(map(repr, single.collect())) == sorted(map(repr, {
+        tuple(r): r for r in docs.collect() if r.doc_id is not None or r.text != texts[4]}.values()))
+    mixed = corpus_pipeline.mix_sources(spark, single, "")
+    order = [(r.position, r.doc_id) for r in mixed.collect()]
+    assert len(order) == len(set(order)) and {None, 3} <= {i for _, i in order}
