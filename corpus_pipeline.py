@@ -1,9 +1,10 @@
 """Prepares a text corpus for training: filter, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, folder) and returns the documents that go on, with the columns they
-came with; the last returns what a trainer reads, the token ids in training order. ``run`` writes
-every stage's result to the cluster's shared folder and reads it back, so that a later stage never
-repeats an earlier one.
+came with; the source mix adds their training position, and the last stage returns what a trainer
+reads, the token ids with that position. ``run`` writes every stage's result to the cluster's shared
+folder and reads it back, so that a later stage never repeats an earlier one. Readers of a written
+table sort by ``position``, as Spark doesn't keep the order of a table's files.
 """
 
 from __future__ import annotations
@@ -63,9 +64,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id and the token ids of every text."""
-    return piece_codec.encode_texts(docs, tokenizer_path("piece_bpe_32k.model")).select(
-        "doc_id", "ids")
+    """doc_id, position and the token ids of every text, by position. A table that is read again
+    has lost its order, so the texts are sorted here, before the costly encoding."""
+    return piece_codec.encode_texts(
+        docs.orderBy("position", "doc_id"), tokenizer_path("piece_bpe_32k.model"),
+        more=("position",)).select("doc_id", "position", "ids")
 
 
 STAGES = [

@@ -172,10 +172,11 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
 
 
-def encode_texts(docs: DataFrame, path: str, decode: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, decode: bool = False,
+                 more: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, ids, starts and ends of every text, and with ``decode`` also ``decoded``, the text
     that its ids give. ``path`` names the model file, which every executor must be able to
-    open."""
+    open. The columns ``more`` come along; rows keep their order."""
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         pieces = codec(path)
@@ -185,11 +186,13 @@ def encode_texts(docs: DataFrame, path: str, decode: bool = False) -> DataFrame:
         if decode:
             columns.append(pa.array([pieces.decode(x.tolist()) for x in ids], pa.string()))
             names.append("decoded")
-        return pa.RecordBatch.from_arrays(columns, names)
+        columns += [batch.column(c) for c in more]
+        return pa.RecordBatch.from_arrays(columns, [*names, *more])
 
-    return map_slices(texts(docs), encode,
+    return map_slices(texts(docs, "doc_id", "text", *more), encode,
                       "doc_id bigint, ids array<int>, starts array<int>, ends array<int>"
-                      + (", decoded string" if decode else ""))
+                      + (", decoded string" if decode else "")
+                      + "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in more))
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ def test_near_copies_with_a_replaced_passage_go(spark):
         spark, docs, "").collect()) == [0, 2]
 
 
-def test_repeated_and_missing_ids(spark):
+def test_repeated_and_missing_ids_to_the_ids_in_order(spark):
     rnd = random.Random(2)
     texts = [" ".join(words(rnd, 60)) for _ in range(40)]
     rows = [(i if i < 30 else None, t, "en", "ab"[i % 2]) for i, t in enumerate(texts)]
@@ -34,3 +34,8 @@ def test_repeated_and_missing_ids(spark):
     mixed = corpus_pipeline.mix_sources(spark, single, "")
     order = [(r.position, r.doc_id) for r in mixed.collect()]
     assert len(order) == len(set(order)) and {None, 3} <= {i for _, i in order}
+    # As when the files of a written table are read in another order.
+    encoded = corpus_pipeline.encode(spark, written(mixed.repartition(5), "mixed"), "").collect()
+    assert [r.position for r in encoded] == sorted(t for t, _ in order)
+    assert sorted((r.position, repr(r.doc_id)) for r in encoded) == sorted(
+        (t, repr(i)) for t, i in order)
