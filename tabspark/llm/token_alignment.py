@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tabspark.llm.byte_tokens import byte_tokens
-from tabspark.llm.piece_codec import SPACE, codec
 from tabspark.llm.rows import map_slices, texts, tokenizer_path, written
 
 WORK = 1 << 16
+SPACE = "▁"  # stands for a space in pieces
 
 
 def merge_cuts(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +63,8 @@ class TokenPair:
     """Both tokenizers, with the bytes and the decimal number of every token."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.a, self.b = byte_tokens(byte_path), codec(piece_path)
-        pieces = SentencePieceProcessor(model_file=piece_path)
+        self.a = byte_tokens(byte_path)
+        self.b = pieces = SentencePieceProcessor(model_file=piece_path)
         self.size = pieces.vocab_size()
         self.piece_bytes = [
             bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
@@ -80,9 +80,10 @@ class TokenPair:
         none = np.zeros(0, np.int32)
         if not text:
             return none, none
-        a, b = self.a.encode(" " + text), self.b.encode(text)[0]
-        same = b"".join(map(self.piece_bytes.__getitem__, b.tolist())) == b" " + text.encode()
-        return (a, b) if same else (none, none)
+        b = self.b.encode(text)
+        if b"".join(map(self.piece_bytes.__getitem__, b)) != b" " + text.encode():
+            return none, none
+        return self.a.encode(" " + text), np.array(b, np.int32)
 
     def spelled(self, a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> list[bytes]:
         """Every token of both lists as text, in the order of their groups: a's tokens, then b's."""
