@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.functions import business_range
 from tabspark.operators import floor, ledger, quality, reports, views
-from tabspark.plans import admin, orders, payments, replay, transfers
+from tabspark.plans import admin, feed, orders, payments, replay, transfers
 from tabspark.plans.base import JobResult, materialize
 from tabspark.schemas import SNAPSHOT_SCHEMAS
 from tabspark.session import new_output_dir
@@ -348,6 +348,11 @@ def transfer_items(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, "transfer_items", transfers.transfer_items(_db(spark, folder)))
 
 
+def apply_till_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the folder's whole feed, commands of every kind in order, and write the next snapshot."""
+    return _run(spark, "apply_till_feed", feed.apply_till_feed(_db(spark, folder)))
+
+
 # --- files in and out ----------------------------------------------------------
 
 def import_menu(spark: SparkSession, folder: str) -> DataFrame:

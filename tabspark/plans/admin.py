@@ -38,10 +38,8 @@ def set_table_status(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     return JobResult(tables, rejects, {"dining_tables": tables})
 
 
-def update_products(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
-    """The accepted 'edit_product' command with the highest seq sets each
-    product's name (exactly as given) and price. Past lines keep their
-    price_at_time and audit rows keep their names."""
+def product_edits(db: Snapshot, cmds: DataFrame | None = None) -> DataFrame:
+    """'edit_product' commands (seq, product_id, new_name, new_price) with the reason why one is rejected."""
     c = (db.commands("edit_product") if cmds is None
          else cmds.filter(F.col("command") == "edit_product").dropDuplicates(["seq"]))
     c = (c.select("seq", "product_id", F.col("product_name").alias("new_name"),
@@ -50,7 +48,14 @@ def update_products(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     reason = (F.when(F.col("product_id").isNull() | F.col("_p").isNull(), "product")
               .when(F.col("new_name").isNull() | (F.col("new_name") == ""), "name")
               .when(F.col("new_price").isNull() | (F.col("new_price") == 0), "price"))
-    c = materialize(c.withColumn("reason", reason))
+    return c.withColumn("reason", reason)
+
+
+def update_products(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
+    """The accepted 'edit_product' command with the highest seq sets each
+    product's name (exactly as given) and price. Past lines keep their
+    price_at_time and audit rows keep their names."""
+    c = materialize(product_edits(db, cmds))
     rejects = reject_rows(c.filter(F.col("reason").isNotNull()), "edit_product", F.col("reason"))
     last = (c.filter(F.col("reason").isNull()).groupBy(F.col("product_id").alias("id"))
             .agg(F.max_by(F.struct("new_name", "new_price"), "seq").alias("_e")))

@@ -20,22 +20,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabspark.schemas import SNAPSHOT_SCHEMAS
-from tabspark.session import shared_dir
+from tabspark.session import new_output_dir, shared_dir
 
 REJECT_COLUMNS = ("seq", "command", "reason")
 
 
+class Scratch:
+    """Intermediate tables of one job run, in a folder of their own below spark.checkpoint.dir.
+
+    Written and read back, a table has its real size and a one-node plan, so neither size estimates nor
+    plans grow from step to step as they would with checkpoint() or a cache, and a lost executor costs one step."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = new_output_dir(spark, name)
+        self.tables = 0
+
+    def cut(self, *frames: DataFrame) -> list[DataFrame]:
+        """The frames, written as independent concurrent jobs and read back."""
+        paths = [f"{self.folder}/{self.tables + i}" for i in range(len(frames))]
+        self.tables += len(frames)
+
+        def one(df: DataFrame, path: str) -> DataFrame:
+            df.write.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            return list(pool.map(one, frames, paths))
+
+    def remove(self) -> None:
+        """Delete the folder. Frames that read from it can't be used any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @dataclass
 class JobResult:
     output: DataFrame
     rejects: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     extras: dict[str, DataFrame] = field(default_factory=dict)
+    scratch: Scratch | None = None
 
     def write(self, folder: str, parallel: int = 4) -> None:
         """Write every changed table, the rejects, the extras and the output
         to ``folder`` (which must not exist yet), one Parquet folder each.
-        The writes are independent Spark jobs and run concurrently."""
+        The writes are independent Spark jobs and run concurrently. The job's
+        intermediate tables are deleted, so read what was written from here on."""
         frames = {}
         for name, df in self.tables.items():
             cols = [f.name for f in SNAPSHOT_SCHEMAS[name].fields] if name in SNAPSHOT_SCHEMAS \
@@ -51,6 +82,8 @@ class JobResult:
 
         with ThreadPoolExecutor(max_workers=parallel) as pool:
             list(pool.map(one, frames.items()))
+        if self.scratch:
+            self.scratch.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -146,15 +146,21 @@ def debt_descriptions(db: Snapshot, accepted: DataFrame) -> DataFrame:
             .join(products, "product_id")
             .select("seq", F.col("line_id").alias("pos"), "product_name", "n"))
 
+    return debt_texts(debts.select("seq", "order_id"), from_list.unionByName(left))
+
+
+def debt_texts(debts: DataFrame, bought: DataFrame) -> DataFrame:
+    """(seq, order_id, description) of ``debts``: the tab, then what was ``bought`` (seq, pos,
+    product_name, n) in the order of pos, cut to what the ledger stores."""
     item = F.struct("pos", F.concat(F.col("product_name"), F.lit(" (x"),
                                     F.col("n").cast("string"), F.lit(")")).alias("t"))
-    texts = (from_list.unionByName(left).groupBy("seq")
+    texts = (bought.groupBy("seq")
              .agg(F.array_join(F.transform(F.sort_array(F.collect_list(item)),
                                            lambda s: s["t"]), ", ").alias("_items")))
     head = F.concat(F.lit(DEBT_PREFIX), F.col("order_id").cast("string"))
     text = F.when(F.col("_items").isNotNull() & (F.col("_items") != ""),
                   F.concat(head, F.lit(": "), F.col("_items"))).otherwise(head)
-    return (debts.select("seq", "order_id").join(texts, "seq", "left")
+    return (debts.join(texts, "seq", "left")
             .select("seq", "order_id", truncate_description(text).alias("description")))
 
 

@@ -14,43 +14,22 @@ carried through the rounds.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabspark.plans.base import JobResult, flagged, max_id, reject_rows, typed
+from tabspark.plans.base import JobResult, Scratch, flagged, max_id, reject_rows, typed
 from tabspark.schemas import ORDER_ITEMS, POS_ORDERS
 from tabspark.sources.snapshot import Snapshot
-from tabspark.session import new_output_dir
 
 
-class _Rounds:
-    """Cuts the lineage between rounds by writing the carried state as small
-    Parquet tables under a fresh folder in spark.checkpoint.dir and reading
-    them back. Unlike checkpoint() or a cache, the re-read tables carry their
-    real (file) sizes and a one-node plan, so neither size estimates nor plan
-    trees grow from round to round, and a lost executor costs one round."""
+class _Rounds(Scratch):
+    """The state carried from round to round, and what each round decided."""
 
     def __init__(self, spark, name: str):
-        self.spark = spark
-        self.folder = new_output_dir(spark, name)
-        self.tables = 0
+        super().__init__(spark, name)
         self.verdict_paths: list[str] = []
 
-    def cut(self, *frames: DataFrame) -> list[DataFrame]:
-        """The frames, written as independent concurrent jobs and read back."""
-        paths = [f"{self.folder}/{self.tables + i}" for i in range(len(frames))]
-        self.tables += len(frames)
-
-        def one(df: DataFrame, path: str) -> DataFrame:
-            df.write.parquet(path)
-            return self.spark.read.schema(df.schema).parquet(path)
-
-        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-            return list(pool.map(one, frames, paths))
-
     def decide(self, verdicts: DataFrame) -> DataFrame:
         """Like cut, for the commands decided in a round: the reason of each
         rejected one, the outcome of each applied one."""
@@ -147,7 +126,7 @@ def transfer_orders(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
     return JobResult(decided.filter(F.col("reason").isNull()).drop("reason"),
                      reject_rows(decided.filter(F.col("reason").isNotNull()), "move_order",
                                  F.col("reason")),
-                     {"pos_orders": orders, "dining_tables": _with_status(db, status)})
+                     {"pos_orders": orders, "dining_tables": _with_status(db, status)}, scratch=rounds)
 
 
 def _with_status(db: Snapshot, status: DataFrame) -> DataFrame:
@@ -315,4 +294,4 @@ def transfer_items(db: Snapshot, cmds: DataFrame | None = None) -> JobResult:
                      reject_rows(decided.filter(F.col("reason").isNotNull()), "move_items",
                                  F.col("reason")),
                      {"pos_orders": orders, "order_items": items,
-                      "dining_tables": _with_status(db, status)})
+                      "dining_tables": _with_status(db, status)}, scratch=rounds)

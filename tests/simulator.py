@@ -56,6 +56,7 @@ class Till:
         self.line_base = max(self.items, default=0)
         self.rejects: dict[int, str] = {}
         self.out: list[dict] = []
+        self.stride = 1
 
     # helpers
     def lines_of(self, oid):
@@ -118,7 +119,7 @@ class Till:
             self.items[target]["quantity"] += q
             self.items[target]["added_by"] = c["user_id"]
         else:
-            target = self.line_base + 1 + c["seq"]
+            target = self.line_base + 1 + c["seq"] * self.stride
             self.items[target] = {"id": target, "order_id": oid, "product_id": pid,
                                   "quantity": q, "paid_quantity": 0, "price_at_time": p["price"],
                                   "note": note, "added_by": c["user_id"], "created_at": c["ts"]}
@@ -261,7 +262,7 @@ class Till:
         self.out.append({"seq": c["seq"], "order_id": oid, "from_table_id": src,
                          "to_table_id": t})
 
-    def move_items(self, c, stride):
+    def move_items(self, c):
         oid, t = c["order_id"], c["target_table_id"]
         o = self.orders.get(oid) if oid is not None else None
         if o is None:
@@ -306,7 +307,7 @@ class Till:
             if same:
                 self.items[min(same)]["quantity"] += q
             else:
-                nid = self.line_base + 1 + c["seq"] * stride + pos
+                nid = self.line_base + 1 + c["seq"] * self.stride + pos
                 self.items[nid] = {"id": nid, "order_id": tgt, "product_id": src["product_id"],
                                    "quantity": q, "paid_quantity": 0,
                                    "price_at_time": src["price_at_time"], "note": None,
@@ -324,16 +325,34 @@ class Till:
         self.out.append({"seq": c["seq"], "source_order_id": oid, "target_order_id": tgt,
                          "units_moved": units, "value_moved": value})
 
-    def run(self, cmds, kinds):
+    def table_status(self, c):
+        t, status = c["table_id"], (c["status"] or "").lower()
+        if t is None or t not in self.tables:
+            self.rejects[c["seq"]] = "table"
+        elif status not in STATES:
+            self.rejects[c["seq"]] = "status"
+        else:
+            self.tables[t]["status"] = status
+
+    def edit_product(self, c):
+        p = self.products.get(c["product_id"])
+        if p is None:
+            self.rejects[c["seq"]] = "product"
+        elif not c["product_name"]:
+            self.rejects[c["seq"]] = "name"
+        elif not c["price"]:
+            self.rejects[c["seq"]] = "price"
+        else:
+            p.update(product_name=c["product_name"], price=c["price"])
+
+    def run(self, cmds, kinds, watch=None):
+        """Apply the commands; ``watch`` is called after each."""
         uniq = {c["seq"]: c for c in cmds}
         todo = [uniq[s] for s in sorted(uniq) if uniq[s]["command"] in kinds]
-        stride = 1 + max((len(c["items"] or []) for c in todo
-                          if c["command"] == "move_items"), default=0)
+        self.stride = 1 + max((len(c["items"] or []) for c in todo
+                               if c["command"] == "move_items"), default=0)
         for c in todo:
-            k = c["command"]
-            if k == "move_items":
-                self.move_items(c, stride)
-            else:
-                getattr(self, {"move_order": "move_order", "cancel_empty": "cancel_empty"}
-                        .get(k, k))(c)
+            getattr(self, c["command"])(c)
+            if watch:
+                watch(c)
         return self
