@@ -4,7 +4,7 @@ import pytest
 
 from tabspark.plans.feed import apply_till_feed
 from tabspark.schemas import SNAPSHOT_SCHEMAS
-from tabspark.sources.snapshot import Snapshot
+from tabspark.sources.snapshot import Snapshot, load_snapshot
 from tests.builders import random_commands, random_snapshot, to_snapshot
 from tests.simulator import Till
 from tests.test_commands import ITEM_COLS, LOG_COLS, ORDER_COLS, dict_rows, rows
@@ -61,3 +61,26 @@ def test_a_feed_split_in_two_ends_in_the_same_snapshot(spark, tmp_path):
     for name, columns in TABLE_COLS.items():
         plain = [c for c in columns if c not in ("id", "order_id", "order_item_id")]
         assert rows(both.tables[name], plain) == rows(whole.tables[name], plain), name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_a_real_feed(spark, data_dir, scale):
+    db = load_snapshot(spark, f"{data_dir}/{scale}")
+    cmds = [r.asDict(recursive=True) for r in db.pos_commands.collect()]
+    named = {c["order_id"] for c in cmds} | {r.id for r in db.pos_orders.where("status = 'open'").collect()}
+    items = [r.asDict() for r in db.order_items.collect()]
+    listed = {e["id"] for c in cmds for e in c["items"] or []}
+    named |= {r["order_id"] for r in items if r["id"] in listed}
+    snap = {name: [r.asDict() for r in db[name].collect()] for name in SNAPSHOT_SCHEMAS if name != "item_logs"}
+    # The model reads whole tables for every command, so it gets the tabs that the feed can touch.
+    snap |= {name: [r for r in snap[name] if r["order_id"] in named] for name in ("order_items", "payments")}
+    till = Till(snap | {"item_logs": []})
+    till.order_base, till.line_base = 10 ** 15, 10 ** 15
+    want = {}
+
+    def watch(c):
+        o = till.orders.get(till.order_base + 1 + c["seq"] if c["command"] == "open" else c["order_id"], {})
+        want[c["seq"]] = tuple(o.get(k) for k in ("total_price", "discount", "paid_amount", "status"))
+
+    till.run(cmds, KINDS, watch)
+    assert {r.seq: tuple(r)[3:] for r in apply_till_feed(db).output.collect()} == want
