@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.functions import business_range
-from tabspark.operators import floor, ledger, quality, reports, views
+from tabspark.operators import floor, history, ledger, quality, reports, views
 from tabspark.plans import admin, feed, orders, payments, replay, transfers
 from tabspark.plans.base import JobResult, materialize
 from tabspark.schemas import SNAPSHOT_SCHEMAS
@@ -353,6 +353,36 @@ def apply_till_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, "apply_till_feed", feed.apply_till_feed(_db(spark, folder)))
 
 
+# --- what the past shows ---
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.price_history(_db(spark, folder))
+
+
+def busy_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return history.busy_hours(_db(spark, folder))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return history.bought_together(_db(spark, folder))
+
+
+def staff_shifts(spark: SparkSession, folder: str, pause: str = "4 hours") -> DataFrame:
+    return history.staff_shifts(_db(spark, folder), pause)
+
+
+def cancels_after_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return history.cancels_after_payment(_db(spark, folder))
+
+
+def open_debts(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.open_debts(_db(spark, folder))
+
+
+def audit_trail_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_trail_gaps(_db(spark, folder))
+
+
 # --- files in and out ----------------------------------------------------------
 
 def import_menu(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ that disagree with their recomputation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabspark.functions import format_money, name_key
@@ -127,6 +127,29 @@ def constraint_violations(db: Snapshot, include_fk: bool = True,
     return out.distinct()
 
 
+def audit_trail_gaps(db: Snapshot) -> DataFrame:
+    """Products of a tab whose units differ from what the audit log explains: adds raise the count and cancels lower it,
+    in order of time, but never below 0, as a cancel logs what was asked for.
+
+    Such a count ends at the sum of all steps minus the lowest sum on the way, if that is below 0. Sums and lowest
+    sums of parts can be put together, so a long log is worked out day by day."""
+    tab = ["order_id", "product_id"]
+    steps = db.once("item_logs", F.col("action").isin("add", "cancel")).select(
+        *tab, "logged_at", "id", F.to_date("logged_at").alias("day"),
+        F.when(F.col("action") == "add", F.col("quantity")).otherwise(-F.col("quantity")).cast("bigint").alias("step"))
+    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
+    in_day = so_far.partitionBy(*tab, "day").orderBy("logged_at", "id")
+    days = steps.withColumn("level", F.sum("step").over(in_day)).groupBy(*tab, "day").agg(
+        F.sum("step").alias("total"), F.min("level").alias("lowest"))
+    before = F.sum("total").over(so_far.partitionBy(*tab).orderBy("day")) - F.col("total")
+    expected = days.withColumn("lowest", before + F.col("lowest")).groupBy(*tab).agg(
+        (F.sum("total") - F.least(F.min("lowest"), F.lit(0))).alias("expected_units"))
+    present = db.order_items.groupBy(*tab).agg(F.sum("quantity").alias("units_on_tab"))
+    return expected.unionByName(present, allowMissingColumns=True).groupBy(*tab).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("expected_units", "units_on_tab"))) \
+        .where("expected_units <> units_on_tab")
+
+
 def reconcile(db: Snapshot) -> DataFrame:
     """Stored figures that disagree with their recomputation (exactly):
     tab totals, amounts paid, customer balances against the ledger, table

@@ -34,13 +34,11 @@ def write_table(df: DataFrame, path: str, table: str, mode: str = "errorifexists
         df.write.mode(mode).parquet(path)
 
 
-def read_written_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a table written by write_table back with its declared schema."""
-    schema = SNAPSHOT_SCHEMAS[table]
-    if table in FACT_TIME_COLUMN:
-        schema = T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.StringType())])
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[f.name for f in SNAPSHOT_SCHEMAS[table].fields])
+def read_written_table(spark: SparkSession, path: str, table: str, *texts: str) -> DataFrame:
+    """Read a table written by write_table back with its declared schema, and further ``texts`` columns if named."""
+    fields = SNAPSHOT_SCHEMAS[table].fields + [T.StructField(name, T.StringType()) for name in texts]
+    month = [T.StructField(MONTH_COLUMN, T.StringType())] if table in FACT_TIME_COLUMN else []
+    return spark.read.schema(T.StructType(fields + month)).parquet(path).select(*[f.name for f in fields])
 
 
 def write_snapshot(db, target: str) -> DataFrame:
