@@ -16,51 +16,56 @@ from tabspark.llm import curriculum, exact_dedup, piece_codec, quality_rules, si
 from tabspark.llm.rows import tokenizer_path, written
 
 
-def _row_key() -> Column:
-    """Names a row by all it holds, as ids may be missing or repeated."""
-    return F.xxhash64("doc_id", "text", "lang", "source")
+def _key() -> Column:
+    """Names a document to the operators by its doc_id. Rows without one are named by what they hold, by numbers
+    from 2^62 on, so that they come last."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text", "lang", "source"), 2) + F.lit(1 << 62))
 
 
-def _without_rejected(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
-    """Drop the documents none of whose rows is kept. The verdicts' doc_id holds ``key``."""
+def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the documents none of whose rows is kept. The verdicts' doc_id holds the key."""
     rejected = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept") \
         .select(F.col("doc_id").alias("rejected"))
-    return docs.join(rejected, key == F.col("rejected"), "left_anti")
+    return docs.join(rejected, _key() == rejected["rejected"], "left_anti")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop short and repetitive texts and robust outliers of their language and source."""
-    return _without_rejected(docs, quality_rules.judge_quality(
-        docs.withColumn("doc_id", _row_key())), _row_key())
+    """Drop short and repetitive texts and robust outliers of their language and source. NULL and empty texts
+    are short. Rows that share an id stay if one of them is good."""
+    return _without_rejected(docs, quality_rules.judge_quality(docs.withColumn("doc_id", _key())))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group of equal texts, also where rows repeat an id or have none."""
+    """Keep one row of each group of equal texts, also where rows repeat an id or have none. NULL equals empty."""
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), exact_dedup.SPACE.decode(), ""), 256)
     found = written(exact_dedup.find_copies(docs).groupBy("doc_id", "text_sha256").agg(
         F.max("kept").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1")
         .select(F.col("doc_id").alias("of"), "text_sha256", "stays"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (digest == F.col("text_sha256"))
+
+    def same(these: DataFrame) -> Column:
+        return F.col("doc_id").eqNullSafe(these["of"]) & (digest == these["text_sha256"])
+
     # Of the rows of one document, the one with the longest text.
-    repeated = docs.join(found.where("stays"), same, "left_semi").groupBy(digest.alias("digest")).agg(
-        F.max(F.struct(F.length("text").alias("chars"), F.struct(*docs.columns).alias("row")))
-        .alias("best")).select("best.row.*")
-    return docs.join(found, same, "left_anti").unionByName(repeated)
+    stays = found.where("stays")
+    repeated = docs.join(stays, same(stays), "left_semi").groupBy(digest.alias("digest")).agg(
+        F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text", "lang", "source")).alias("best")) \
+        .select("best.*")
+    return docs.join(found, same(found), "left_anti").unionByName(repeated)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group whose 5-word n-grams are at least 80 % the same.
-    Documents without an id come last."""
-    key = F.coalesce("doc_id", F.shiftrightunsigned(_row_key(), 2) + F.lit(1 << 62))
-    groups = similar_sets.group_similar(docs.withColumn("doc_id", key), width=5, percent=80)
-    return _without_rejected(docs, groups.withColumn(
-        "kept", F.col("component_id").eqNullSafe(F.col("doc_id"))), key)
+    """Keep the first document of each group whose 5-word n-grams are at least 80 % the same. Documents without an
+    id come last. Texts without words are like nothing. Rows that share an id stay or go together."""
+    groups = similar_sets.group_similar(docs.withColumn("doc_id", _key()), width=5, percent=80)
+    return _without_rejected(docs, groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents to meet the sources' targets, each with its training position."""
-    plan = curriculum.plan_mix(docs.withColumn("doc_id", _row_key()))
-    return curriculum.in_training_order(docs, plan, _row_key())
+    """Repeat or leave out documents to meet the sources' targets, each with its training position, which replaces
+    a column of that name. Texts without words are left out."""
+    key = F.struct("doc_id", F.xxhash64("text", "lang", "source"))  # as ids may repeat
+    docs = docs.drop("position")
+    return curriculum.in_training_order(docs, curriculum.plan_mix(docs.withColumn("doc_id", key)), key)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
