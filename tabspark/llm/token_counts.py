@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import accumulate
@@ -25,10 +24,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 from tabspark.llm.rows import map_slices, texts, tokenizer_path, utf8_length
 from tabspark.llm.wordtable import WordTable
 
+# Character by character and by the library's own Unicode tables, which may be newer than Python's.
+LOWER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 SEPARATORS = re.compile("[\x1c-\x1f]")
 END = "Ā"  # stands for the word end, beyond the 256 characters that stand for bytes
 
@@ -141,10 +143,7 @@ class PrefixCounter:
         return [self._step(raw, k, END, state)[1] for k in ends]
 
     def normalised(self, text: str) -> str:
-        if not text.isascii():
-            # Lower-casing goes character by character, so a final sigma is like any other.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return text.lower()
+        return text.lower() if text.isascii() else LOWER.normalize_str(text)
 
     def _parts(self, text: str) -> list[tuple[str, bool]]:
         """The text, normalised, cut at special tokens: (part, is special)."""
