@@ -109,8 +109,8 @@ def in_training_order(docs: DataFrame, plan: DataFrame, key: Column | None = Non
     unique."""
     due_ids = plan.select(F.col("doc_id").alias("due_id"), F.explode("positions").alias("due_at"))
     return docs.join(due_ids, (docs["doc_id"] if key is None else key) == due_ids["due_id"])\
-        .orderBy("due_at", "due_id") \
-        .select(*(docs[c] for c in docs.columns), F.col("due_at").alias("position"))
+        .orderBy(due_ids["due_at"], due_ids["due_id"]) \
+        .select(*(docs[c] for c in docs.columns), due_ids["due_at"].alias("position"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

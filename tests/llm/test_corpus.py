@@ -171,6 +171,22 @@ def test_small_groups_are_judged_by_their_language_or_all(spark):
     assert [got[i] for i in range(len(got))] == [True] * len(docs) + [False] * len(junk)
 
 
+@pytest.mark.parametrize("copies", [165, 300])
+def test_near_copies_do_not_make_other_texts_outliers(spark, copies):
+    rnd = random.Random(4)
+    docs = [prose(rnd, rnd.randint(80, 400)) for _ in range(200)]
+    base = prose(rnd, 150).split()
+    for _ in range(copies):
+        words = list(base)
+        for k in rnd.sample(range(150), rnd.choice([1, 2, 4])):
+            words[k] = f"new{rnd.randrange(9)}"
+        docs.append(" ".join(words))
+    docs += [" ".join(f"{w}%%%" for w in prose(rnd, 200).split()) for _ in range(20)]
+    got = {r.doc_id: r.kept for r in quality_rules.judge_quality(table(
+        spark, [(i, t, "en", "a") for i, t in enumerate(docs)])).collect()}
+    assert sum(got[i] for i in range(200)) >= 196 and not any(got[200 + copies + i] for i in range(20))
+
+
 def test_repetition_and_symbols_alone_are_outliers(spark):
     rnd = random.Random(9)
     docs = [prose(rnd, rnd.randint(80, 1500)) for _ in range(200)]
@@ -187,7 +203,7 @@ def test_prefix_counts_equal_the_library():
     def count(text):
         return len(library.encode(text, add_special_tokens=False).ids)
 
-    for text in ("", "We'll see 'start l'l", "ΑΣ İé \x1c x\x85y 漢字 😀 ١٢ 123", "x" * 70 + "!" * 60,
+    for text in ("", "\uA7CB \u1C89", "We'll see 'start l'l", "ΑΣ İé \x1c x\x85y 漢字 😀 ١٢ 123", "x" * 70 + "!" * 60,
                  "a!!<|startoftext|>c<|endoftext|> d"):
         assert counter.count(text) == count(text)
         normal = "".join(p for p, _ in counter._parts(text))
@@ -217,6 +233,17 @@ def test_pieces(spark, rows):
                 text[r.doc_id].encode())
 
 
+def test_encoding_digests(spark, rows):
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    got = piece_codec.encoding_digests(table(spark, rows), PIECES).collect()
+    want = []
+    for i, text, *_ in rows:
+        ids = library.encode(text or "")
+        want.append((i, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                     hashlib.sha256(library.decode(ids).encode()).hexdigest(), len((text or "").encode())))
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
 @pytest.mark.parametrize("squeeze", [True, False])
 def test_normalising_models_keep_places(tmp_path, squeeze):
     """A model with the library's NFKC map: ids and spans as the library gives them."""

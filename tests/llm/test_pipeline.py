@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tabspark.llm.rows import written
 
@@ -39,3 +42,26 @@ def test_repeated_and_missing_ids_to_the_ids_in_order(spark):
     assert [r.position for r in encoded] == sorted(t for t, _ in order)
     assert sorted((r.position, repr(r.doc_id)) for r in encoded) == sorted(
         (t, repr(i)) for t, i in order)
+
+
+@pytest.mark.parametrize("texts", [0, 150])
+def test_every_stage_takes_any_further_columns(spark, tmp_path, texts):
+    rnd = random.Random(3)
+    rows = [(i, " ".join(words(rnd, rnd.randint(60, 90))), "en", "ab"[i % 2]) for i in range(texts)]
+    rows += [(1000, rows[0][1].replace(" ", "", 1), "en", "a"), (None, None, None, None), (1001, "", "en", "a"), rows[5],
+             (1002, rows[7][1].rsplit(" ", 1)[0] + " end", "en", "b")] if texts else []
+    clashing = ["text_sha256", "of", "rejected", "stays", "rows", "digest", "best", "kept", "sketch", "due_at", "due_id",
+                "size", "positions", "id", "sig", "root", "component_id", "ids"]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns(
+        {c: F.lit("theirs") for c in clashing} | {"position": F.lit(7), "facts": F.create_map(F.lit("a"), "doc_id")})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "position", "ids"]
+    # The short, equal and nearly equal ones are gone; the sources, equal in size, have other weights.
+    ids = {r.doc_id for r in result.collect()}
+    assert ids <= set(range(texts)) and len(ids) >= 0.6 * texts
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        kept = written(stage(spark, kept, ""), "stage")
+        assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(texts))
