@@ -7,12 +7,16 @@ together gives a mean and a covariance that junk can't pull away. All documents
 Mahalanobis distance, then give the final ones, so that the tails of regular texts count as well,
 and documents whose transformed statistics lie far from these are rejected.
 
+Near copies of one text, however many, would be the densest half of a small group and make all other
+texts outliers. So texts with the same smallest shingle hash, which near copies share more often the
+more alike they are, count as one text in the estimates. All are judged.
+
 The estimate runs as Spark aggregations. A concentration step bins every document's distance,
 sums counts and moments per bin, and takes the nearest bins that hold half of the group, so no
 group is ever gathered in one task, however large it is.
 
 Defined results: a NULL text has no words and fails the base rules; NULL languages and sources
-form groups of their own; documents of a group with fewer than ``min_group`` judged documents are
+form groups of their own; documents of a group with fewer than ``min_group`` different texts are
 judged by the estimate of their language, or, where that has too few as well, of all documents. Only
 a corpus that is smaller as a whole keeps what the base rules keep. Repeated rows count, and are
 judged, one by one.
@@ -30,13 +34,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabspark.llm.rows import map_slices, texts, utf8, written
+from tabspark.llm.similar_sets import shingle_hashes
 
 SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 EVERYTHING = "[]"
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SCHEMA = ("doc_id bigint, lang string, source string, n_words bigint, word_chars bigint, "
-           "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_lines bigint")
+           "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_lines bigint, sketch bigint")
 
 
 def _features() -> list[tuple[Column, float]]:
@@ -84,7 +89,7 @@ def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def word_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, source and the word statistics of every whole text."""
+    """doc_id, lang, source, the word statistics of every whole text, and its smallest shingle hash."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         doc_id, text, lang, source = batch.columns
@@ -93,9 +98,10 @@ def word_statistics(docs: DataFrame) -> DataFrame:
         spaces = [len(x) - len(x.translate(None, SPACE)) for x in raw]
         chars = pc.subtract(pc.utf8_length(text).cast(pa.int64()), pa.array(spaces, pa.int64()))
         n, symbols, dups, repeats, lines = (pa.array(c, pa.int64()) for c in cols)
+        sketch = pa.array([int(shingle_hashes(x, 4).min(initial=2 ** 64 - 1) >> 1) for x in raw], pa.int64())
         return pa.RecordBatch.from_arrays(
-            [doc_id, lang, source, n, chars, symbols, dups, repeats, lines],
-            ["doc_id", "lang", "source", *STATS, "n_lines"])
+            [doc_id, lang, source, n, chars, symbols, dups, repeats, lines, sketch],
+            ["doc_id", "lang", "source", *STATS, "n_lines", "sketch"])
 
     return map_slices(texts(docs, "doc_id", "text", "lang", "source"), count, _SCHEMA)
 
@@ -240,11 +246,12 @@ def judge_quality(docs: DataFrame, cutoff: float = 16.75, share: float = 0.5,
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = word_statistics(docs).withColumn("base_failed", failed)
     vectors = written(stats.select(
-        "doc_id", *STATS, "base_failed", F.to_json(F.struct("lang", "source")).alias("grp"),
+        "doc_id", *STATS, "base_failed", "sketch", F.to_json(F.struct("lang", "source")).alias("grp"),
         F.to_json(F.array("lang")).alias("lang_grp"),
         *(F.when(~F.col("base_failed"), c).alias(a) for a, (c, _) in zip(x, feats))),
         "word-statistics")
-    judged = vectors.where(~F.col("base_failed"))
+    judged = written(vectors.where(~F.col("base_failed")).groupBy("grp", "lang_grp", "sketch").agg(
+        F.min(F.struct(*x)).alias("x")).select("grp", "lang_grp", "x.*"), "different-texts")
     pools = estimate_pools(judged, min_group)
     estimates = mcd_estimates(
         judged.join(pools, "grp").select(F.explode("feeds").alias("grp"), *x), x,

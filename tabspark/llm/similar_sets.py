@@ -6,9 +6,11 @@ texts. The classes left are indexed by their rarest shared n-grams: two sets tha
 have one of these in common. All sets that meet in an index list are sent to the list's smallest
 member, so each similar pair meets in some group, and near copies meet in few.
 
-Groups use the relations between sets. Index lists are blocked by set size, and blocks whose sizes
-or remaining members can't add a link are skipped. Once a set's overlaps are known, those of a
-similar set are derived from them by the few n-grams in which both differ. Each group returns a
+Groups use the relations between sets. Index lists are blocked by set size and by the n-gram's
+position in the set, rare ones first. Blocks whose sizes or remaining members can't add a link are
+skipped, and so are all later positions where the first ones have nothing in common. Once a set's
+overlaps are known, those of a similar set are derived from them by the few n-grams in which both
+differ. Each group returns a
 spanning forest of its links, never all pairs; large groups are split into blocks that are compared
 in separate tasks. Links across groups are joined by alternating star contractions.
 
@@ -48,6 +50,11 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def shingles(text: bytes, width: int = 4) -> np.ndarray:
     """The sorted, distinct hashes of the ``width``-word shingles of a UTF-8 text."""
+    return np.unique(shingle_hashes(text, width))
+
+
+def shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    """The hash of each ``width``-word shingle of a UTF-8 text, in order."""
     codes = np.frombuffer(text.lower(), np.uint8)  # of bytes, lower() changes A to Z only
     edges = np.flatnonzero(np.diff(_SPACE[codes], prepend=1, append=1))
     starts, ends = edges[::2], edges[1::2]
@@ -62,7 +69,7 @@ def shingles(text: bytes, width: int = 4) -> np.ndarray:
     out = np.full(n, size, np.uint64)
     for k in range(size):
         out = (out ^ out >> np.uint64(29)) * np.uint64(0x94D049BB133111EB) + words[k:k + n]
-    return np.unique((out ^ out >> np.uint64(32)) * np.uint64(_BASE))
+    return (out ^ out >> np.uint64(32)) * np.uint64(_BASE)
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -94,7 +101,8 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 
 
 def candidates(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """sig, n and all n-grams of the classes that may have a partner."""
+    """id, sig, n and all n-grams of the classes that may have a partner. Ids are short numbers, which
+    cost less to shuffle than hashes; a class has several where rows repeat a doc_id."""
     alone = sets.select("sig", F.explode("probes").alias("gram")).groupBy("gram").agg(
         F.min("sig").alias("sig"), F.max("sig").alias("other")) \
         .where("sig = other").groupBy("sig").agg(F.count("*").alias("alone"))
@@ -115,53 +123,77 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Da
              .slice(0, len(mine))], ["sig", "n", "grams"])
 
     return map_slices(texts(docs).join(open_, "doc_id"), run,
-                      "sig bigint, n bigint, grams array<bigint>").dropDuplicates(["sig"])
+                      "sig bigint, n bigint, grams array<bigint>") \
+        .withColumn("id", F.monotonically_increasing_id())
 
 
 def meeting_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(leader, sig): who meets whom. Every similar pair shares a leader."""
-    grams = sets.select("sig", "n", F.explode("grams").alias("gram"))
+    """(leader, id): who meets whom. Every similar pair shares a leader."""
+    grams = sets.select("id", F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
     # N-grams of one set alone come first in the order, so the shared ones fill what is left of
     # the prefix in which similar sets must meet.
-    index = written(grams.join(shared, "gram").groupBy("sig").agg(
-        F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("g")) \
-        .withColumn("prefix", F.size("g") - _needed(F.col("n"), percent).cast("int") + 1) \
-        .where("prefix > 0").select("sig", F.explode(F.slice("g", F.lit(1), F.col("prefix")))
-                                    .alias("g")).select("sig", F.col("g.gram").alias("gram")),
-                    "rare-grams")
-    leaders = index.groupBy("gram").agg(F.min("sig").alias("leader"), F.count("*").alias("sets")) \
+    index = written(grams.join(shared, "gram").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("g")).join(sets.select("id", "n"), "id")
+        .withColumn("prefix", F.size("g") - _needed(F.col("n"), percent).cast("int") + 1)
+        .where("prefix > 0").select("id", F.explode(F.slice("g", F.lit(1), F.col("prefix"))).alias("g"))
+        .select("id", F.col("g.gram").alias("gram")), "rare-grams")
+    leaders = index.groupBy("gram").agg(F.min("id").alias("leader"), F.count("*").alias("sets")) \
         .where("sets > 1").select("gram", "leader")
-    return index.join(leaders, "gram").select("leader", "sig").distinct()
+    return index.join(leaders, "gram").select("leader", "id").distinct()
 
 
-class SizeBlock:
-    """Index lists of sets of neighbouring sizes, and the sets not linked to anything yet."""
+class IndexLists:
+    """For every n-gram, the sets that have it."""
 
-    def __init__(self, first: int, sets: list[np.ndarray], vocabulary: int):
-        self.first, self.sizes = first, np.array([len(s) for s in sets])
-        members = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
+    def __init__(self, sets: list[np.ndarray], vocabulary: int):
+        self.count = len(sets)
+        members = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
         grams = np.concatenate(sets)
         order = np.argsort(grams, kind="stable")
         self.members = members[order]
         self.at = np.searchsorted(grams[order], np.arange(vocabulary + 1))
-        self.waiting = np.ones(len(sets), bool)
 
     def overlaps(self, grams: np.ndarray) -> np.ndarray:
-        """For each set of the block, how many of ``grams`` it has."""
+        """For each set, how many of ``grams`` it has."""
         a, size = self.at[grams], self.at[grams + 1] - self.at[grams]
         places = np.repeat(a - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.bincount(self.members[places], minlength=len(self.sizes))
+        return np.bincount(self.members[places], minlength=self.count)
+
+
+class SizeBlock:
+    """Index lists of sets of neighbouring sizes, apart for the positions in which similar sets must
+    meet and for those after them; and which of the sets aren't linked to anything yet."""
+
+    def __init__(self, first: int, sets: list[np.ndarray], percent: int, vocabulary: int):
+        self.first, self.sizes = first, np.array([len(s) for s in sets])
+        self.early = IndexLists([s[:_reach(s, percent)] for s in sets], vocabulary)
+        self.late = IndexLists([s[_reach(s, percent):] for s in sets], vocabulary)
+        self.waiting = np.ones(len(sets), bool)
+
+    def overlaps(self, grams: np.ndarray) -> np.ndarray:
+        return self.early.overlaps(grams) + self.late.overlaps(grams)
+
+    def meets(self, own: np.ndarray, percent: int) -> bool:
+        """Whether a waiting set shares one of the first positions, without which none is similar."""
+        return bool((self.early.overlaps(own[:_reach(own, percent)])[self.waiting] > 0).any())
+
+
+def _reach(grams: np.ndarray, percent: int) -> int:
+    """In how many of its first positions a set must meet any similar one."""
+    return len(grams) + len(grams) * -percent // 100 + 1
 
 
 def linked(sets: list[np.ndarray], percent: int, block: int = 1024) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``sets`` (sorted distinct n-grams): pairs of (member,
     root) by index."""
     order = np.argsort([len(s) for s in sets], kind="stable")
-    grams, local = np.unique(np.concatenate(sets), return_inverse=True)
+    grams, local, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(grams), np.int64)
+    rarity[np.argsort(uses, kind="stable")] = np.arange(len(grams))
     cuts = np.cumsum([0, *map(len, sets)])
-    sets = [local[cuts[i]:cuts[i + 1]] for i in order]
-    blocks = [SizeBlock(i, sets[i:i + block], len(grams)) for i in range(0, len(sets), block)]
+    sets = [np.sort(rarity[local[cuts[i]:cuts[i + 1]]]) for i in order]
+    blocks = [SizeBlock(i, sets[i:i + block], percent, len(grams)) for i in range(0, len(sets), block)]
     out = []
     for root in range(len(sets)):
         home = blocks[root // block]
@@ -182,6 +214,8 @@ def linked(sets: list[np.ndarray], percent: int, block: int = 1024) -> list[tupl
                     continue
                 if b in known:
                     both = known[b] + part.overlaps(gained) - part.overlaps(lost)
+                elif not part.meets(own, percent):
+                    continue
                 else:
                     both = part.overlaps(own)
                 answers[b] = both
@@ -199,18 +233,18 @@ def find_links(sets: DataFrame, groups: DataFrame, percent: int, most: int = 400
     sets is split into blocks, and every two blocks are compared in a task of their own."""
     blocks = groups.groupBy("leader").agg(
         F.ceil(F.count("*") / most).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = groups.join(blocks, "leader").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("leader", "sig", F.least("own", "other").alias("i"),
+        .select("leader", "id", F.least("own", "other").alias("i"),
                 F.greatest("own", "other").alias("j"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        sig = rows["sig"].to_numpy()
+        ids = rows["id"].to_numpy()
         pairs = np.array(linked(list(rows["grams"]), percent), np.int64).reshape(-1, 2)
-        return pd.DataFrame({"a": sig[pairs[:, 0]], "b": sig[pairs[:, 1]]})
+        return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    return placed.join(sets.select("sig", "grams"), "sig").groupBy("leader", "i", "j") \
+    return placed.join(sets.select("id", "grams"), "id").groupBy("leader", "i", "j") \
         .applyInPandas(link, "a bigint, b bigint")
 
 
@@ -248,12 +282,13 @@ def group_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
     sets = written(shingle_sets(docs, width), "shingle-sets")
     compared = written(candidates(docs, sets, width, percent), "candidates")
     roots = connected(find_links(compared, meeting_groups(compared, percent), percent))
-    classes = sets.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first_id")) \
-        .join(roots, F.col("sig") == F.col("node"), "left") \
-        .withColumn("root", F.coalesce("root", "sig"))
-    smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    found = compared.join(roots, F.col("id") == F.col("node"), "left").groupBy("sig").agg(
+        F.min(F.coalesce("root", "id")).alias("root"))
+    classes = sets.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first_id")).join(found, "sig", "left")
+    smallest = classes.where("root is not null").groupBy("root").agg(F.min("first_id").alias("component_id"))
     return sets.select("doc_id", "n", "sig").join(
-        classes.join(smallest, "root").select("sig", "component_id"), "sig", "left").select(
+        classes.join(smallest, "root", "left").select(
+            "sig", F.coalesce("component_id", "first_id").alias("component_id")), "sig", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         .alias("component_id"))
