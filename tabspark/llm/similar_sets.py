@@ -108,9 +108,11 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Da
         .where("sig = other").groupBy("sig").agg(F.count("*").alias("alone"))
     classes = sets.where("n > 0 and doc_id is not null").groupBy("sig").agg(
         F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
-    open_ = classes.join(alone, "sig", "left").where(
-        F.coalesce("alone", F.lit(0)) <= F.col("n") - _needed(F.col("n"), percent)) \
-        .select("doc_id", "sig")
+    # Written first, so that its size is known before the texts are read: they need no shuffle to meet
+    # a table that fits every executor.
+    open_ = written(classes.join(alone, "sig", "left").where(
+        F.coalesce("alone", F.lit(0)) <= F.col("n") - _needed(F.col("n"), percent))
+        .select("doc_id", "sig"), "open-classes")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(t, width) for t in utf8(batch.column("text"))]
@@ -282,15 +284,14 @@ def group_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
     sets = written(shingle_sets(docs, width), "shingle-sets")
     compared = written(candidates(docs, sets, width, percent), "candidates")
     roots = connected(find_links(compared, meeting_groups(compared, percent), percent))
-    found = compared.join(roots, F.col("id") == F.col("node"), "left").groupBy("sig").agg(
-        F.min(F.coalesce("root", "id")).alias("root"))
-    classes = sets.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first_id")).join(found, "sig", "left")
-    smallest = classes.where("root is not null").groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return sets.select("doc_id", "n", "sig").join(
-        classes.join(smallest, "root", "left").select(
-            "sig", F.coalesce("component_id", "first_id").alias("component_id")), "sig", "left").select(
+    classes = sets.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first_id"))
+    members = compared.join(roots, F.col("id") == F.col("node"), "left").groupBy("sig").agg(
+        F.min(F.coalesce("root", "id")).alias("root")).join(classes, "sig")
+    smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = classes.join(members.join(smallest, "root").select("sig", "component_id"), "sig", "left")
+    return sets.select("doc_id", "n", "sig").join(named, "sig", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+        F.when(F.col("n") > 0, F.coalesce("component_id", "first_id")).otherwise(F.col("doc_id"))
         .alias("component_id"))
 
 
