@@ -26,9 +26,11 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Label and wording. The first words, up to the first region, must be at least two.
+_GNU_VERSION = "[as published by the Free Software Foundation] [either] version"
+
+# Label and wording, or several wordings. The first words, up to the first region, must be at least two.
 TEMPLATES = {
-    "mit-notice": "released under [the terms of] the MIT license",
+    "mit-notice": ("released under [the terms of] the MIT license", "SPDX license identifier MIT"),
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -45,9 +47,29 @@ TEMPLATES = {
         disclaimer. [2.] Redistributions in binary form must reproduce the above copyright notice,
         this list of conditions and the following disclaimer in the documentation and/or other
         materials provided with the distribution.""",
-    "apache-2.0": "licensed under the Apache license[,] [version] 2.0",
-    "gpl-2.0": "licensed under the [{*3}] GNU general public license[,] [version|v] 2[.0]",
-    "gpl-3.0": "licensed under the [{*3}] GNU general public license[,] [version|v] 3[.0]",
+    "apache-2.0": ("licensed under the Apache license[,] [version] 2.0", "SPDX license identifier Apache 2.0"),
+    "gpl-2.0": ("licensed under the [{*3}] GNU general public license[,] [version|v] 2[.0]",
+                f"under the terms of the GNU General Public License {_GNU_VERSION} 2",
+                "SPDX license identifier GPL 2.0"),
+    "gpl-3.0": ("licensed under the [{*3}] GNU general public license[,] [version|v] 3[.0]",
+                f"under the terms of the GNU General Public License {_GNU_VERSION} 3",
+                "SPDX license identifier GPL 3.0"),
+    "lgpl-2.1": (f"under the terms of the GNU Lesser General Public License {_GNU_VERSION} 2.1",
+                 "SPDX license identifier LGPL 2.1"),
+    "lgpl-3.0": (f"under the terms of the GNU Lesser General Public License {_GNU_VERSION} 3",
+                 "SPDX license identifier LGPL 3.0"),
+    "agpl-3.0": (f"under the terms of the GNU Affero General Public License {_GNU_VERSION} 3",
+                 "SPDX license identifier AGPL 3.0"),
+    "mpl-2.0": ("subject to the terms of the Mozilla Public License, {v.|version} 2.0",
+                "SPDX license identifier MPL 2.0"),
+    "unlicense": ("This is free and unencumbered software released into the public domain.",
+                  "SPDX license identifier Unlicense"),
+    "cc0": ("To the extent possible under law, {*12} has waived all copyright and related or neighboring rights",
+            "SPDX license identifier CC0 1.0"),
+    "cc-by": ("licensed under [a|the] {CC|creative commons} {BY|attribution} {4.0|3.0|2.5|2.0}",
+              "SPDX license identifier CC BY 4.0"),
+    "cc-by-sa": ("licensed under [a|the] {CC|creative commons} {BY SA|attribution {sharealike|share alike}} "
+                 "{4.0|3.0|2.5|2.0}", "SPDX license identifier CC BY SA 4.0"),
     "cc-by-nc": "licensed under [a] {CC|creative commons} {BY NC|attribution noncommercial} [{*2}]",
 }
 
@@ -153,19 +175,21 @@ def find_all(joined: bytes, phrase: bytes) -> list[int]:
 
 
 @lru_cache(maxsize=4)
-def compiled(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, bytes, Automaton]]:
-    automata = [(label, Automaton(text)) for label, text in templates]
+def compiled(templates: tuple[tuple[str, str | tuple[str, ...]], ...]) -> list[tuple[str, bytes, Automaton]]:
+    automata = [(label, Automaton(text)) for label, wordings in templates
+                for text in ((wordings,) if isinstance(wordings, str) else wordings)]
     return [(label, b" " + b" ".join(a.opening) + b" ", a) for label, a in automata]
 
 
-def scan(text: bytes, phrases: dict[str, str], templates: dict[str, str]) -> dict:
+def scan(text: bytes, phrases: dict[str, str], templates: dict[str, str | tuple[str, ...]]) -> dict:
     """Places and labels of one text; ``matches`` lists (label, first word, word after)."""
     words = words_of(text)
     joined = b" " + b" ".join(words) + b" "
     base = [(label, at, at + len(phrase.split())) for phrase, label in phrases.items()
             for at in find_all(joined, b" " + phrase.encode() + b" ")]
-    more = [(label, at, end) for label, opening, automaton in compiled(tuple(templates.items()))
-            for at in find_all(joined, opening)
+    automata = compiled(tuple(templates.items()))
+    places = {opening: find_all(joined, opening) for opening in {opening for _, opening, _ in automata}}
+    more = [(label, at, end) for label, opening, automaton in automata for at in places[opening]
             if (end := automaton.match(words, at)) is not None]
     covered = {k for _, a, b in base + more for k in range(a, b)}
     return {"n_words": len(words), "n_base": len(base),
@@ -177,7 +201,7 @@ def scan(text: bytes, phrases: dict[str, str], templates: dict[str, str]) -> dic
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
-                  templates: dict[str, str] | None = None) -> DataFrame:
+                  templates: dict[str, str | tuple[str, ...]] | None = None) -> DataFrame:
     """One row per document: words, places of the phrases (count, first and last word), labels of
     phrases and of phrases and templates, ``score``, the share of words inside any match, and the
     matches themselves as (label, first word, word after the last)."""

@@ -11,13 +11,14 @@ task reports its files only when it ends: files of a lost or repeated attempt ar
 
 Defined results: a NULL html is an empty payload. Of equal payloads, the rows with the smallest
 page_id are responses, also where such a row is repeated; rows without a page_id revisit them if
-there is any. Fields that hold ids or addresses are percent-encoded, so odd values stay one line.
+there is any. Records of other writers are read too; they have no page_id. Fields that hold ids or addresses are percent-encoded, so odd values stay one line.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -48,8 +49,9 @@ def _record_id(page_id: int | None) -> str:
 
 
 def _page_id(record_id: str) -> int | None:
-    number = record_id.removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page an id of this module's names; None for those of other writers."""
+    own = re.fullmatch(r"<urn:page:(-?\d+)>", record_id)
+    return int(own[1]) if own else None
 
 
 def build_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
@@ -70,28 +72,39 @@ def build_record(page_id: int | None, url: str | None, payload: bytes, refers_to
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _base32(digest: str) -> str:
+    """A SHA-1 digest as upper-case base32, which some writers give in hexadecimal digits."""
+    return base64.b32encode(bytes.fromhex(digest)).decode() if len(digest) == 40 else digest.upper()
+
+
 def parse_record(record: bytes) -> dict:
-    """The fields and payload of one record; ValueError if it isn't well formed."""
+    """The fields and payload of one record of any writer and type; ValueError if it isn't well formed. The payload of
+    an HTTP record is the body, that of any other record its whole block."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(x.split(": ", 1) for x in lines)
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     if version not in ("WARC/1.0", "WARC/1.1"):
         raise ValueError(f"not a WARC record: {version[:40]!r}")
-    if missing := [f for f in REQUIRED if f not in fields]:
+    fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
+    if missing := [f for f in REQUIRED if f.lower() not in fields]:
         raise ValueError(f"record without {', '.join(missing)}")
-    size = int(fields["Content-Length"])
+    name, size = fields["warc-record-id"], int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
-        raise ValueError(f"{fields['WARC-Record-ID']}: {len(rest) - 4} bytes, not {size}")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    length = int(http.rpartition(b"Content-Length: ")[2])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and (len(payload) != length or payload_digest(payload) != digest):
-        raise ValueError(f"{fields['WARC-Record-ID']}: the payload differs from its digest")
-    return {"page_id": _page_id(fields["WARC-Record-ID"]), "payload_bytes": length,
-            "payload_digest": digest, "record_type": fields["WARC-Type"],
-            "refers_to": _page_id(fields["WARC-Refers-To"]) if revisit else None,
-            "url": unquote(fields["WARC-Target-URI"]), "payload": None if revisit else payload}
+        raise ValueError(f"{name}: {len(rest) - 4} bytes, not {size}")
+    http, payload = b"", rest[:size]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = fields["warc-type"].lower() == "revisit"
+    kind, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    digest = _base32(digest) if kind.lower() == "sha1" else None
+    length = re.search(rb"(?im)^content-length:\s*(\d+)", http) if revisit else None
+    if not revisit:
+        if digest not in (None, payload_digest(payload)):
+            raise ValueError(f"{name}: the payload differs from its digest")
+        digest = payload_digest(payload)
+    return {"page_id": _page_id(name), "payload_bytes": int(length[1]) if length else None if revisit else len(payload),
+            "payload_digest": digest, "record_type": fields["warc-type"].lower(),
+            "refers_to": _page_id(fields.get("warc-refers-to", "")) if revisit else None, "record_id": name,
+            "url": unquote(fields.get("warc-target-uri", "")), "payload": None if revisit else payload}
 
 
 class ArchiveWriter:
@@ -142,6 +155,8 @@ def read_records(source) -> Iterator[bytes]:
     dictionary = None
     if len(start) == 8 and struct.unpack("<I", start[:4])[0] == DICTIONARY_FRAME:
         raw = source.read(struct.unpack("<I", start[4:])[0])
+        if raw.startswith(zstandard.FRAME_HEADER):  # the dictionary may be compressed itself
+            raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
         dictionary, start = zstandard.ZstdCompressionDict(raw), b""
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     rest = start
@@ -195,11 +210,11 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 64 << 20,
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of the archives in the column ``path``, read by one task per archive."""
     schema = ("page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
-              "refers_to bigint") + (", url string, payload binary" if payloads else "")
+              "refers_to bigint") + (", record_id string, url string, payload binary" if payloads else "")
     kind = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()),
                       ("payload_digest", pa.string()), ("record_type", pa.string()),
                       ("refers_to", pa.int64()),
-                      *([("url", pa.string()), ("payload", pa.binary())] if payloads else [])])
+                      *([("record_id", pa.string()), ("url", pa.string()), ("payload", pa.binary())] if payloads else [])])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for b in batches for p in b.column("path").to_pylist()):

@@ -10,10 +10,12 @@ import math
 import os
 import random
 import re
+import struct
 
 import numpy as np
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -279,12 +281,32 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(right) >= 196 and scores[900] == scores[901] < 0.7
 
 
-@pytest.mark.parametrize("text, labels, places", [
+LICENSES = pytest.mark.parametrize("text, labels, places", [
     (None, "", 0), ("CC BY cc-by", "cc-by", 2),
     ("Released under the terms of the MIT License.", "mit-notice", 0),
     ("Released under terms of the MIT License.", "", 0),
     ("licensed under the GNU General Public License, version 2", "gpl,gpl-2.0", 1),
     ("Licensed under the Apache License 2.0", "apache-2.0", 0)])
+
+
+GNU = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License"
+
+
+@pytest.mark.parametrize("text, label", [
+    (GNU.format("General Public License", 2), "gpl-2.0"), (GNU.format("General Public License", 3), "gpl-3.0"),
+    (GNU.format("Lesser General Public License", 2.1), "lgpl-2.1"),
+    (GNU.format("Affero General Public License", 3), "agpl-3.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("licensed under a Creative Commons Attribution-ShareAlike 3.0 License", "cc-by-sa"),
+    ("To the extent possible under law, A. Nyone has waived all copyright and related or neighboring rights", "cc0"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("// SPDX-License-Identifier: Apache-2.0", "apache-2.0")])
+def test_standard_notices_have_labels(text, label):
+    assert label in license_scan.scan(text.encode(), license_scan.PHRASES, license_scan.TEMPLATES)["labels"].split(",")
+
+
+@LICENSES
 def test_licenses(spark, text, labels, places):
     row = license_scan.scan_licenses(table(spark, [(1, text, None, None)])).first()
     assert (row.labels, row.n_base) == (labels, places)
@@ -336,6 +358,27 @@ def test_archives(spark, tmp_path):
         assert i != first or bytes(got[i].payload) == payload
 
 
+def test_archives_of_other_writers():
+    """Made-up records with foreign ids, field names in lower case, and a compressed dictionary."""
+    def record(kind, fields, block):
+        return (f"WARC/1.0\r\nwarc-type: {kind}\r\nwarc-record-id: <urn:uuid:7>\r\nwarc-date: 2026-01-01T00:00:00Z\r\n"
+                f"{fields}content-length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    info = record("warcinfo", "content-type: application/warc-fields\r\n", b"software: other")
+    http = b"HTTP/1.1 200 OK\r\n\r\n<p>Hi"
+    digest = hashlib.sha1(b"<p>Hi").hexdigest()
+    page = record("response", f"content-type: application/http\r\nWARC-Payload-Digest: SHA1:{digest}\r\n", http)
+    words = zstandard.train_dictionary(2000, [f"{i} ".encode() * 9 + info for i in range(900)], k=64, d=8)
+    packed = zstandard.ZstdCompressor().compress(words.as_bytes())
+    frames = zstandard.ZstdCompressor(dict_data=words)
+    archive = struct.pack("<II", warc_archives.DICTIONARY_FRAME, len(packed)) + packed + frames.compress(info) \
+        + frames.compress(page)
+    got = [warc_archives.parse_record(r) for r in warc_archives.read_records(io.BytesIO(archive))]
+    assert [(r["record_type"], r["page_id"], r["record_id"], r["payload"]) for r in got] == [
+        ("warcinfo", None, "<urn:uuid:7>", b"software: other"), ("response", None, "<urn:uuid:7>", b"<p>Hi")]
+    assert got[1]["payload_digest"] == warc_archives.payload_digest(b"<p>Hi")
+
+
 def test_a_damaged_archive_is_refused():
     sink = io.BytesIO()
     sink.close, writer = (lambda: None), warc_archives.ArchiveWriter(sink)
