@@ -108,8 +108,6 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Da
         .where("sig = other").groupBy("sig").agg(F.count("*").alias("alone"))
     classes = sets.where("n > 0 and doc_id is not null").groupBy("sig").agg(
         F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
-    # Written first, so that its size is known before the texts are read: they need no shuffle to meet
-    # a table that fits every executor.
     open_ = written(classes.join(alone, "sig", "left").where(
         F.coalesce("alone", F.lit(0)) <= F.col("n") - _needed(F.col("n"), percent))
         .select("doc_id", "sig"), "open-classes")
@@ -124,11 +122,23 @@ def candidates(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Da
              _lists([found[i].view(np.int64) for i in mine] or [np.zeros(0, np.int64)])
              .slice(0, len(mine))], ["sig", "n", "grams"])
 
-    return map_slices(texts(docs).join(open_, "doc_id"), run,
+    return map_slices(_sifted(texts(docs), open_).join(open_, "doc_id"), run,
                       "sig bigint, n bigint, grams array<bigint>") \
         .withColumn("id", F.monotonically_increasing_id())
 
 
+def _sifted(docs: DataFrame, wanted: DataFrame, slots: int = 1 << 19) -> DataFrame:
+    """``docs`` without most of those whose doc_id isn't ``wanted``, so that their texts aren't shuffled. Each wanted id
+    sets a bit of a table of ``slots`` 64-bit words, which bounds what is broadcast (12 MB). With far more wanted ids
+    than bits, nothing is sifted out, and the join that follows does all the work."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * slots))
+    mask = F.expr("shiftleft(1L, cast(_bit % 64 as int))")
+    words = wanted.select(bit.alias("_bit")).groupBy(F.expr("_bit div 64").alias("_slot")).agg(
+        F.bit_or(mask).alias("_mask"))
+    return docs.withColumn("_bit", bit).join(F.broadcast(words), F.expr("_bit div 64") == F.col("_slot")) \
+        .where(F.col("_mask").bitwiseAND(mask) != 0).select(*docs.columns)
+
+
 def meeting_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(leader, id): who meets whom. Every similar pair shares a leader."""
     grams = sets.select("id", F.explode("grams").alias("gram"))
