@@ -3,12 +3,15 @@ that disagree with their recomputation."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabspark.functions import format_money, name_key
 from tabspark.operators.floor import order_paid, order_totals
 from tabspark.operators.ledger import ledger_sums
+from tabspark.plans.base import materialize
 from tabspark.schemas import (
     LEDGER_TYPES, LOG_ACTIONS, ORDER_STATES, PAYMENT_METHODS, ROLES, SNAPSHOT_SCHEMAS,
     TABLE_STATES,
@@ -62,8 +65,23 @@ FOREIGN_KEYS = {
 }
 
 
+# Up to so many ids are sent to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
+
+def repeated_ids(df: DataFrame) -> DataFrame:
+    """The ids that several rows hold, exact repeats included, with '_again'."""
+    again = materialize(df.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+                        .filter((F.col("_n") > 1) & F.col("id").isNotNull())
+                        .select("id", F.lit(True).alias("_again")))
+    return F.broadcast(again) if again.count() <= BROADCAST_IDS else again
+
+
 def row_rules(df: DataFrame, table: str) -> DataFrame:
-    """df with '_rules': the (rule, column) pairs each distinct row breaks."""
+    """df's distinct rows with '_rules': the (rule, column) pairs each breaks.
+
+    A row that alone holds its id has no repeat, so only rows that share an id
+    or have none are compared in full; the others are not shuffled."""
     checks = [F.when(F.col("id").isNull(), F.struct(F.lit("pk_null").alias("rule"),
                                                      F.lit("id").alias("column_name")))]
     for f in SNAPSHOT_SCHEMAS[table].fields:
@@ -79,14 +97,21 @@ def row_rules(df: DataFrame, table: str) -> DataFrame:
             checks.append(F.when(F.char_length(c) > LENGTHS[f.name],
                                  F.struct(F.lit("length").alias("rule"),
                                           F.lit(f.name).alias("column_name"))))
-    dups = (df.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+
+    def broken(*more: F.Column) -> F.Column:
+        return F.filter(F.array(*checks, *more), lambda x: x.isNotNull())
+
+    marked = df.join(repeated_ids(df), "id", "left")
+    alone = F.col("_again").isNull() & F.col("id").isNotNull()
+    single = marked.filter(alone).drop("_again").withColumn("_rules", broken())
+    shared = marked.filter(~alone).drop("_again").distinct()
+    dups = (shared.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
             .filter((F.col("_n") > 1) & F.col("id").isNotNull())
             .select("id", F.lit(True).alias("_dup")))
-    checks.append(F.when(F.col("_dup"), F.struct(F.lit("pk_duplicate").alias("rule"),
-                                                 F.lit("id").alias("column_name"))))
-    return (df.join(dups, "id", "left")
-            .withColumn("_rules", F.filter(F.array(*checks), lambda x: x.isNotNull()))
-            .drop("_dup"))
+    duplicate = F.when(F.col("_dup"), F.struct(F.lit("pk_duplicate").alias("rule"),
+                                               F.lit("id").alias("column_name")))
+    return single.unionByName(shared.join(dups, "id", "left")
+                              .withColumn("_rules", broken(duplicate)).drop("_dup"))
 
 
 def _finding(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
@@ -99,14 +124,16 @@ def constraint_violations(db: Snapshot, include_fk: bool = True,
     """One row per distinct (table_name, id, rule, column_name) that breaks a
     key, not-null, allowed-value, length, uniqueness or reference rule.
 
-    Per table the row rules are one array column over the distinct rows (a
-    single scan), duplicate keys one grouped count, look-alike names one
+    Per table the row rules are one array column over the distinct rows,
+    duplicate keys one grouped count, look-alike names one
     grouped count on the collated name, and each reference one anti join.
     """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rules = dict(zip(SNAPSHOT_SCHEMAS, pool.map(lambda t: row_rules(db[t], t), SNAPSHOT_SCHEMAS)))
     found = []
     for table in SNAPSHOT_SCHEMAS:
         df = db[table]
-        rows = row_rules(df.distinct(), table)
+        rows = rules[table]
         found.append(rows.select("id", F.explode("_rules").alias("r")).select(
             F.lit(table).alias("table_name"), "id", F.col("r.rule").alias("rule"),
             F.col("r.column_name").alias("column_name")))

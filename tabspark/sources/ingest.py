@@ -2,7 +2,8 @@
 break a schema rule quarantined, clean tables written with month partitions.
 
 Rules are evaluated as one array column per row (no union of per-rule
-scans), plus one grouped count per table for duplicate keys. Dangling
+scans). Only rows that share their id are compared for repeats, so a table is
+shuffled once, by month for its files. Dangling
 references and look-alike names are reported by check_constraints but kept.
 A rerun overwrites its output, so it never appends copies.
 """
@@ -24,8 +25,7 @@ def ingest_table(spark: SparkSession, folder: str, target: str, table: str) -> t
     """Ingest one table; returns (table_name, rows_in, rows_kept, rows_quarantined)."""
     schema = SNAPSHOT_SCHEMAS[table]
     columns = [f.name for f in schema.fields]
-    distinct = read_table(spark, folder, table, verify=True).distinct()
-    rows = row_rules(distinct, table)
+    rows = row_rules(read_table(spark, folder, table, verify=True), table)
     clean_path, bad_path = f"{target}/{table}.parquet", f"{target}/quarantine/table_name={table}"
     write_table(rows.filter(F.size("_rules") == 0).select(*columns), clean_path, table,
                 mode="overwrite")
@@ -34,7 +34,7 @@ def ingest_table(spark: SparkSession, folder: str, target: str, table: str) -> t
     bad.write.mode("overwrite").parquet(bad_path)
     kept = read_written_table(spark, clean_path, table).count()
     quarantined = spark.read.schema(bad.schema).parquet(bad_path).count()
-    return (table, distinct.count(), kept, quarantined)
+    return (table, rows.count(), kept, quarantined)
 
 
 def ingest_snapshot(spark: SparkSession, folder: str, target: str,

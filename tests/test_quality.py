@@ -6,6 +6,7 @@ import unicodedata
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from tabspark.operators import quality
 from tabspark.schemas import SNAPSHOT_SCHEMAS
@@ -70,3 +71,15 @@ def test_check_constraints_on_odd_rows(spark, data_dir):
     want = brute_force(folder)
     assert got == want
     assert got
+
+
+@pytest.mark.parametrize("sent_at_most", [quality.BROADCAST_IDS, 0])
+def test_row_rules_of_repeated_rows(spark, monkeypatch, sent_at_most):
+    """Exact repeats count once; rows that share only their id are duplicates. All rows are made up."""
+    monkeypatch.setattr(quality, "BROADCAST_IDS", sent_at_most)
+    rows = [(1, "Çay"), (1, "Çay"), (2, "Kahve"), (2, "Su"), (3, "Kek"), (4, None), (None, "Süt"), (None, "Süt"),
+            (None, "Ayran")]
+    got = quality.row_rules(spark.createDataFrame(rows, SNAPSHOT_SCHEMAS["categories"]), "categories").collect()
+    assert sorted(((r.id or 0, r.category_name or "", [x.rule for x in r["_rules"]]) for r in got)) == [
+        (0, "Ayran", ["pk_null"]), (0, "Süt", ["pk_null"]), (1, "Çay", []), (2, "Kahve", ["pk_duplicate"]),
+        (2, "Su", ["pk_duplicate"]), (3, "Kek", []), (4, "", ["not_null"])]
