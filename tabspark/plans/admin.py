@@ -175,56 +175,51 @@ def cascade_delete(db: Snapshot, users: DataFrame | None = None,
     if acting_user is not None:
         u = u.filter(F.col("id") != F.lit(acting_user))
     t, c, p = _ids(dining_tables, spark), _ids(categories, spark), _ids(products, spark)
-    u = u.join(db.users.select("id"), "id", "left_semi")
-    t = t.join(db.dining_tables.select("id"), "id", "left_semi")
-    c = c.join(db.categories.select("id"), "id", "left_semi")
-    p = p.join(db.products.select("id"), "id", "left_semi")
-    gone_tabs = (db.pos_orders.join(u.select(F.col("id").alias("user_id")), "user_id",
-                                    "left_semi").select("id")
-                 .unionByName(db.pos_orders.join(t.select(F.col("id").alias("table_id")),
-                                                 "table_id", "left_semi").select("id"))
-                 .distinct())
-    tab_ids = gone_tabs.select(F.col("id").alias("order_id"))
-
-    kept_orders = db.pos_orders.join(gone_tabs, "id", "left_anti")
-    items = db.order_items.join(tab_ids, "order_id", "left_anti")
-    items = items.join(p.select(F.col("id").alias("product_id")), "product_id", "left_anti")
-    items_nulled = items.join(u.select(F.col("id").alias("added_by")), "added_by", "left_semi")
-    new_items = (items.join(u.select(F.col("id").alias("added_by"), F.lit(True).alias("_n")),
-                            "added_by", "left")
-                 .withColumn("added_by", F.when(F.col("_n").isNull(), F.col("added_by")))
-                 .drop("_n"))
-    payments = db.payments.join(tab_ids, "order_id", "left_anti")
-    logs = (db.item_logs.join(tab_ids, "order_id", "left_anti")
-            .join(u.select(F.col("id").alias("user_id")), "user_id", "left_anti"))
-    kept_products = db.products.join(p, "id", "left_anti")
-    prods_nulled = kept_products.join(c.select(F.col("id").alias("category_id")),
-                                      "category_id", "left_semi")
-    new_products = (kept_products.join(c.select(F.col("id").alias("category_id"),
-                                                 F.lit(True).alias("_n")), "category_id", "left")
-                    .withColumn("category_id", F.when(F.col("_n").isNull(), F.col("category_id")))
-                    .drop("_n"))
+
+    def known(asked: DataFrame, table: str) -> DataFrame:
+        """The ids that exist. They are few, so every executor gets them and no fact is shuffled for them."""
+        return F.broadcast(materialize(asked.join(db[table].select("id"), "id", "left_semi")))
+
+    u, t, c, p = (known(u, "users"), known(t, "dining_tables"), known(c, "categories"),
+                  known(p, "products"))
+    gone_tabs = (db.pos_orders.join(flagged(u, "user_id", "_u"), "user_id", "left")
+                 .join(flagged(t, "table_id", "_t"), "table_id", "left")
+                 .filter(F.col("_u") | F.col("_t")).select(F.col("id").alias("order_id")))
+
+    items = (db.order_items.join(flagged(p, "product_id", "_p"), "product_id", "left_anti")
+             .join(flagged(u, "added_by", "_n"), "added_by", "left"))
+    logs = db.item_logs.join(flagged(u, "user_id", "_u"), "user_id", "left_anti")
+    prods = (db.products.join(p, "id", "left_anti")
+             .join(flagged(c, "category_id", "_n"), "category_id", "left"))
     new = {
         "users": db.users.join(u, "id", "left_anti"),
         "customers": db.customers,
         "customer_transactions": db.customer_transactions,
         "dining_tables": db.dining_tables.join(t, "id", "left_anti"),
         "categories": db.categories.join(c, "id", "left_anti"),
-        "products": new_products,
-        "pos_orders": kept_orders,
-        "order_items": new_items,
-        "payments": payments,
-        "item_logs": logs,
+        "products": prods.withColumn("category_id", F.when(F.col("_n").isNull(), F.col("category_id")))
+        .drop("_n"),
+        "pos_orders": db.pos_orders.join(gone_tabs.withColumnRenamed("order_id", "id"), "id", "left_anti"),
+        "order_items": items.join(gone_tabs, "order_id", "left_anti")
+        .withColumn("added_by", F.when(F.col("_n").isNull(), F.col("added_by"))).drop("_n"),
+        "payments": db.payments.join(gone_tabs, "order_id", "left_anti"),
+        "item_logs": logs.join(gone_tabs, "order_id", "left_anti"),
     }
-    nulled = {"order_items": items_nulled, "products": prods_nulled}
+
+    def tally(df: DataFrame) -> DataFrame:
+        """Rows, and rows to null, per tab: one short row for each tab is shuffled to count what stays."""
+        nulled = F.count("_n") if "_n" in df.columns else F.lit(0)
+        return df.groupBy("order_id").agg(F.count(F.lit(1)).alias("_a"), nulled.alias("_n")) \
+            .join(gone_tabs, "order_id", "left_anti")
+
+    stay = {"order_items": tally(items), "payments": tally(db.payments), "item_logs": tally(logs),
+            "products": prods.select(F.lit(1).alias("_a"), F.col("_n").cast("int").alias("_n"))}
     counts = []
     for name in SNAPSHOT_SCHEMAS:
-        marks = [db[name].select(F.lit(1).alias("_b"), F.lit(0).alias("_a"), F.lit(0).alias("_n")),
-                 new[name].select(F.lit(0).alias("_b"), F.lit(1).alias("_a"), F.lit(0).alias("_n"))]
-        if name in nulled:
-            marks.append(nulled[name].select(F.lit(0).alias("_b"), F.lit(0).alias("_a"),
-                                             F.lit(1).alias("_n")))
-        counts.append(union_all(marks).agg(
+        before = db[name].agg(F.count(F.lit(1)).alias("_b"), F.lit(0).alias("_a"), F.lit(0).alias("_n"))
+        left = stay.get(name, new[name].select(F.lit(1).alias("_a"), F.lit(0).alias("_n")))
+        after = left.agg(F.lit(0).alias("_b"), *(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("_a", "_n")))
+        counts.append(before.unionByName(after).agg(
             F.lit(name).alias("table_name"),
             (F.sum("_b") - F.sum("_a")).cast("bigint").alias("rows_deleted"),
             F.sum("_n").cast("bigint").alias("rows_nulled")))

@@ -71,6 +71,27 @@ def test_deleting_tables_products_and_categories(spark):
     assert [x.total_price for x in r.tables["pos_orders"].collect()] == [d(30)]
 
 
+def test_deleting_every_table_leaves_no_tab(spark):
+    r = admin.cascade_delete(venue(spark), dining_tables=ids(spark, "id", [1, 2]))
+    assert counts(r) == {"dining_tables": (2, 0), "pos_orders": (2, 0), "order_items": (4, 0),
+                         "payments": (3, 0), "item_logs": (3, 0)}
+
+
+def test_deletes_shuffle_each_fact_once(spark, capsys):
+    """Only deleted tabs can be many; the other ids are sent to the facts."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        r = admin.cascade_delete(venue(spark), users=ids(spark, "id", [2]), products=ids(spark, "id", [2]),
+                                 dining_tables=ids(spark, "id", [1]))
+        for name in ("pos_orders", "order_items", "payments", "item_logs"):
+            capsys.readouterr()
+            r.tables[name].explain()
+            assert capsys.readouterr().out.count("SortMergeJoin") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_deleting_customers(spark):
     r = admin.delete_customers(venue(spark), ids(spark, "id", [1, 2, 9, 1]))
     assert {tuple(x) for x in r.output.collect()} == {
