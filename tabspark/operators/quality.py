@@ -65,6 +65,10 @@ FOREIGN_KEYS = {
 }
 
 
+# Referenced tables whose ids are few, however many tabs there are. They are sent
+# to every executor, so that a product on many lines doesn't fill one task.
+FEW_IDS = ("users", "dining_tables", "categories", "products")
+
 # Up to so many ids are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -145,7 +149,9 @@ def constraint_violations(db: Snapshot, include_fk: bool = True,
             found.append(_finding(keyed.join(shared, "_k", "left_semi"), table, "unique", col))
     if include_fk:
         for (table, col), ref in FOREIGN_KEYS.items():
-            refs = db[ref].select(F.col("id").alias(col)).distinct()
+            refs = db[ref].select(F.col("id").alias(col))
+            if ref in FEW_IDS:
+                refs = F.broadcast(refs)
             bad = db[table].filter(F.col(col).isNotNull()).join(refs, col, "left_anti")
             found.append(_finding(bad, table, "foreign_key", col))
     out = found[0]

@@ -83,3 +83,17 @@ def test_row_rules_of_repeated_rows(spark, monkeypatch, sent_at_most):
     assert sorted(((r.id or 0, r.category_name or "", [x.rule for x in r["_rules"]]) for r in got)) == [
         (0, "Ayran", ["pk_null"]), (0, "Süt", ["pk_null"]), (1, "Çay", []), (2, "Kahve", ["pk_duplicate"]),
         (2, "Su", ["pk_duplicate"]), (3, "Kek", []), (4, "", ["not_null"])]
+
+
+def test_references_to_few_ids_shuffle_no_facts(spark, data_dir, capsys):
+    """A product on a tenth of all lines would otherwise fill one task."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality.constraint_violations(load_snapshot(spark, os.path.join(data_dir, "odd"))).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    for column in ("table_id", "user_id", "product_id", "added_by", "category_id"):
+        assert f"BroadcastHashJoin [{column}#" in plan
+        assert f"SortMergeJoin [{column}#" not in plan
